@@ -458,3 +458,28 @@ def counterparty_exposure(spark: SparkSession, base: str) -> DataFrame:
 def daily_watchlist_hits(spark: SparkSession, base: str) -> DataFrame:
     """Alerts per chain, UTC day and direction."""
     return screen.daily_hits(_tx(spark, base), _monitored(spark, base), _watchlist(spark, base))
+
+
+# ---------------------------------------------------------------------------
+# Incremental maintenance
+
+# Transactions ingested before this time form the first batch of the
+# incremental run; the rest arrive as the second.
+INCREMENT_SPLIT = "2023-12-01T00:00:00Z"
+
+
+def incremental_address_features(spark: SparkSession, base: str) -> DataFrame:
+    """Build the feature table from a first batch, then merge a second one.
+
+    Only the addresses the second batch touches are recomputed; the leg
+    table kept beside the feature table is the merge state.
+    """
+    from chainsift.streaming import jobs as stream_jobs
+
+    root = work_path(spark, "incremental_address_features")
+    legs, table = os.path.join(root, "legs"), os.path.join(root, "features")
+    tx = _tx(spark, base)
+    first = F.col("item_timestamp") < F.lit(INCREMENT_SPLIT)
+    stream_jobs.update_features(tx.where(first), 0, legs, table)
+    stream_jobs.update_features(tx.where(~first | F.col("item_timestamp").isNull()), 1, legs, table)
+    return stream_jobs.read_features(spark, table)
