@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsift import schemas
-from chainsift.operators import activity, detect, extract, features, forest, quality, screen
+from chainsift.operators import activity, detect, extract, features, forest, lof, quality, screen
 from chainsift.operators.transactions import transaction_addresses as _addresses
 from chainsift.operators.transactions import transaction_legs, typed_transactions as _typed
 from chainsift.plans import detection, jobs
@@ -483,3 +483,39 @@ def incremental_address_features(spark: SparkSession, base: str) -> DataFrame:
     stream_jobs.update_features(tx.where(first), 0, legs, table)
     stream_jobs.update_features(tx.where(~first | F.col("item_timestamp").isNull()), 1, legs, table)
     return stream_jobs.read_features(spark, table)
+
+
+# ---------------------------------------------------------------------------
+# Local outlier factor
+
+
+def _lof_labels(spark: SparkSession, base: str, approximate: bool) -> DataFrame:
+    z = materialize(detect.standardize(_features(spark, base)))
+    scores = lof.local_outlier_factor(z, schemas.FEATURES, approximate=approximate)
+    return detect.label_by_threshold(scores, "lof")
+
+
+def local_outlier_factor(spark: SparkSession, base: str) -> DataFrame:
+    """LOF with 100 neighbours per chain, exact neighbour search, and 1% labels."""
+    return _lof_labels(spark, base, False).select("chain", "user_address", "lof", "label")
+
+
+def approx_local_outlier_factor(spark: SparkSession, base: str) -> DataFrame:
+    """LOF with approximate (random-projection bucket) neighbour candidates."""
+    return _lof_labels(spark, base, True).select("chain", "user_address", "lof", "label")
+
+
+def detect_outliers_lof(spark: SparkSession, base: str) -> DataFrame:
+    """The LOF detection job: flagged rows with their unscaled features, written as CSV."""
+    labels = _lof_labels(spark, base, False).where(F.col("label") == -1).select("chain", "user_address")
+    feats = _features(spark, base)
+    flagged = feats.join(labels.withColumn("__hit", F.lit(True)), ["chain", "user_address"], "left")
+    # The NULL address never joins by equality; its flag comes from a null-safe test.
+    null_hit = labels.where(F.col("user_address").isNull()).select("chain").withColumn("__null_hit", F.lit(True))
+    flagged = flagged.join(null_hit, "chain", "left").where(
+        F.col("__hit") | (F.col("user_address").isNull() & F.col("__null_hit"))
+    )
+    rows = flagged.select("chain", "user_address", *schemas.FEATURES)
+    path = work_path(spark, "detect_outliers_lof")
+    sinks.write_csv(rows, path, partition_by=["chain"])
+    return sinks.read_csv(spark, path, schemas.FEATURE_FILE).select("chain", "user_address", *schemas.FEATURES)
