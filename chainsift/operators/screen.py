@@ -170,7 +170,9 @@ def screen_transactions(
     every address is lower-cased before matching and in the output.
     """
     hits = screen_legs(tx, monitored, watchlist, ["hash"], lowercase=lowercase)
-    alerts = hits.select(*ALERT_KEY, "counterparty").dropDuplicates(ALERT_KEY)
+    # Copies of a transaction give the same key; keep one counterparty
+    # deterministically (they normally agree).
+    alerts = hits.groupBy(*ALERT_KEY).agg(F.min("counterparty").alias("counterparty"))
     return alerts.select(
         *ALERT_KEY,
         "counterparty",
@@ -216,7 +218,7 @@ def counterparty_exposure(tx: DataFrame, monitored: DataFrame, watchlist: DataFr
     """
     hits = screen_legs(tx, monitored, watchlist, ["hash"], extra=["value"])
     per_tx = hits.groupBy("chain", "address", "direction", "hash").agg(
-        F.first(amount("value"), ignorenulls=True).alias("v")
+        F.max(amount("value")).alias("v")
     )
     partners = hits.select("chain", "address", "counterparty").distinct()
     totals = per_tx.groupBy("chain", "address").agg(

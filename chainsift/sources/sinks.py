@@ -25,6 +25,8 @@ CSV_WRITE_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
     "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -33,6 +35,8 @@ CSV_READ_OPTIONS = {
     "nullValue": "",
     "emptyValue": "",
     "mode": "FAILFAST",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
