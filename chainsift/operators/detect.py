@@ -122,21 +122,26 @@ def interpolated_quantile(
     order statistics, rows below the bracket are only counted, and the
     values inside it (about 4n / accuracy distinct values, whatever the
     ties) are ranked.  A group whose bracket misses is redone with an
-    unbounded bracket.  Returns (by..., n, quantile).
+    unbounded bracket.  Only one row per group reaches the driver.
+    Returns (by..., n, quantile).
     """
     by = ["chain"] if by is None else by
-    bounds = materialize(_bracket(df, value, q, by, accuracy))
-    result = materialize(_refine(df, value, q, by, bounds))
-    # The sketch guarantees the bracket; check it, and redo any miss exactly.
-    misses = result.where(~F.col("ok")).select(*by).collect()
+    spark = df.sparkSession
+    bounds_df = _bracket(df, value, q, by, accuracy)
+    bounds = spark.createDataFrame(bounds_df.collect(), bounds_df.schema)
+    result = _refine(df, value, q, by, bounds)
+    rows = result.collect()
+    misses = [r for r in rows if not r["ok"]]
     if misses:
-        wide = bounds.withColumn("lo", F.lit(float("-inf"))).withColumn("hi", F.lit(float("inf")))
-        missed = df.sparkSession.createDataFrame(misses, bounds.select(*by).schema)
-        redo = _refine(
-            df.join(missed, by, "left_semi"), value, q, by, wide.join(missed, by, "left_semi")
+        # The sketch guarantees the bracket; redo any miss with no bracket.
+        wide = spark.createDataFrame(
+            [tuple(r[b] for b in by) + (r["n"], float("-inf"), float("inf")) for r in misses],
+            bounds.schema,
         )
-        result = result.where(F.col("ok")).unionByName(redo)
-    return result.select(*by, "n", "quantile")
+        keys = wide.select(*by)
+        redo = _refine(df.join(keys, by, "left_semi"), value, q, by, wide).collect()
+        rows = [r for r in rows if r["ok"]] + redo
+    return spark.createDataFrame(rows, result.schema).select(*by, "n", "quantile")
 
 
 def _refine(df: DataFrame, value: str, q: float, by: list[str], bounds: DataFrame) -> DataFrame:
@@ -228,22 +233,28 @@ def pca_project(
     standardized = materialize(standardized)
     d = len(cols)
     x = [F.col(c).cast("double") for c in cols]
-    aggs = [F.avg(x[i]).alias(f"m{i}") for i in range(d)]
+    # Plain sums of products: one pass, d(d + 3)/2 double sums.  The input
+    # is standardized (column means near 0), so forming the covariance as
+    # E[x xᵀ] − m mᵀ loses no precision.
+    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(x[i]).alias(f"s{i}") for i in range(d)]
     for i in range(d):
         for j in range(i, d):
-            aggs.append(F.covar_pop(x[i], x[j]).alias(f"c{i}_{j}"))
+            aggs.append(F.sum(x[i] * x[j]).alias(f"p{i}_{j}"))
     stats = standardized.groupBy(*by).agg(*aggs).collect()
     coef_rows = []
     for row in stats:
+        n = float(row["n"])
+        means = np.array([(row[f"s{i}"] or 0.0) / n for i in range(d)])
         cov = np.zeros((d, d))
         for i in range(d):
             for j in range(i, d):
-                v = row[f"c{i}_{j}"] or 0.0
+                v = (row[f"p{i}_{j}"] or 0.0) / n - means[i] * means[j]
                 cov[i, j] = cov[j, i] = v
         axes = principal_axes(cov, k)
-        means = [float(row[f"m{i}"] or 0.0) for i in range(d)]
         coef_rows.append(
-            tuple(row[b] for b in by) + tuple(means) + tuple(float(a) for ax in axes for a in ax)
+            tuple(row[b] for b in by)
+            + tuple(float(m) for m in means)
+            + tuple(float(a) for ax in axes for a in ax)
         )
     key_fields = [f for f in standardized.schema.fields if f.name in by]
     schema = T.StructType(

@@ -6,15 +6,16 @@ Fitting, per chain:
    smallest hash of (seed, chain, address).  Rows are first thinned with a
    hash threshold that keeps a little more than needed, so only the
    candidates are ranked; fitting costs the same whatever the table size.
-2. Each tree's sample is the ``sample_size`` pool rows with the smallest
-   hash of (seed, tree, address): a uniform sample without replacement.
-3. Trees grow in ``applyInPandas``, one group per (chain, tree) of at most
-   ``sample_size`` rows.  A node splits on a random feature that is not
+2. Each tree's sample is ``sample_size`` pool rows drawn without
+   replacement by a generator seeded with (seed, chain, tree) over the
+   pool sorted by address: a uniform sample of the chain.
+3. Trees grow in ``applyInPandas``, one group per chain holding only its
+   bounded pool.  A node splits on a random feature that is not
    constant in it, at a uniform threshold between its minimum and maximum;
    growth stops at depth ⌈log2 ψ⌉, at one row, or when all rows are equal.
 
-Every random choice comes from a hash of (seed, chain, tree, address), so
-the model does not depend on partitioning or row order.
+Every random choice comes from the seed, the chain, the tree and the
+address order, so the model does not depend on partitioning or row order.
 
 The model is a node table: at most ``trees × (2^(depth+1) − 1)`` rows per
 chain (51,100 for 100 trees of 256 rows), whatever the data size.  Scoring
@@ -145,38 +146,41 @@ def fit_isolation_forest(
     seed: int = 42,
     by: list[str] | None = None,
 ) -> DataFrame:
-    """Fit one forest per group; returns the node table (by..., tree, node, ...)."""
+    """Fit one forest per group; returns the node table (by..., tree, node, ...).
+
+    The pool of a group holds at most ``trees × sample_size`` rows whatever
+    the data size, so one task grows all of the group's trees from it: the
+    pool is sorted by key, and tree t draws its ``min(sample_size, pool)``
+    rows without replacement with a generator seeded by (seed, group, t).
+    """
     by = ["chain"] if by is None else by
     pool = _pool(df.select(*by, key, *cols), key, by, trees * sample_size, seed)
-    per_tree = pool.select("*", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-    u = hash_unit(F.lit(seed), F.col("tree"), *[F.col(b) for b in by], F.col(key))
-    w = Window.partitionBy(*by, "tree").orderBy("__u", key)
-    samples = (
-        per_tree.withColumn("__u", u)
-        .withColumn("__r", F.row_number().over(w))
-        .where(F.col("__r") <= sample_size)
-        .drop("__u", "__r")
-    )
     key_fields = [f for f in df.schema.fields if f.name in by]
     schema = T.StructType(key_fields + NODE_FIELDS)
     ncols = list(cols)
+    n_trees, psi_max = trees, sample_size
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(key, na_position="first", kind="mergesort")
         x = pdf[ncols].to_numpy(dtype=float)
-        psi = len(x)
         group = "|".join(str(pdf[b].iloc[0]) for b in by)
-        tree = int(pdf["tree"].iloc[0])
+        psi = min(psi_max, len(x))
         max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
-        nodes = grow_tree(x, _rng(seed, group, tree), max_depth)
-        out = pd.DataFrame(nodes, columns=["node", "depth", "feature", "threshold", "left", "right", "size"])
+        frames = []
+        for tree in range(n_trees):
+            rng = _rng(seed, group, tree)
+            rows = np.sort(rng.choice(len(x), size=psi, replace=False))
+            nodes = grow_tree(x[rows], rng, max_depth)
+            out = pd.DataFrame(nodes, columns=["node", "depth", "feature", "threshold", "left", "right", "size"])
+            out["tree"] = tree
+            frames.append(out)
+        out = pd.concat(frames, ignore_index=True)
         for b in by:
-            out[b] = pdf[b].iloc[0]
-        out["tree"] = tree
+            out[b] = pd.Series([pdf[b].iloc[0]] * len(out), dtype=object)
         out["sample_size"] = psi
         return out[[f.name for f in schema.fields]]
 
-    return samples.groupBy(*by, "tree").applyInPandas(grow, schema)
+    return pool.groupBy(*by).applyInPandas(grow, schema)
 
 
 def _pack(model: pd.DataFrame, by: list[str]) -> dict:

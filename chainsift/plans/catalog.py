@@ -519,3 +519,24 @@ def detect_outliers_lof(spark: SparkSession, base: str) -> DataFrame:
     path = work_path(spark, "detect_outliers_lof")
     sinks.write_csv(rows, path, partition_by=["chain"])
     return sinks.read_csv(spark, path, schemas.FEATURE_FILE).select("chain", "user_address", *schemas.FEATURES)
+
+
+# ---------------------------------------------------------------------------
+# End to end
+
+
+def end_to_end_screening(spark: SparkSession, base: str) -> DataFrame:
+    """Raw transactions → features → forest outliers → risk lists → alerts.
+
+    One application: the feature table and the labelled rows are written
+    once under the checkpoint folder, the risk lists are the detected
+    outliers, and monitored wallets are screened against them.
+    """
+    root = work_path(spark, "end_to_end_screening")
+    table = jobs.feature_job(spark, table_path(base, "transactions"), os.path.join(root, "features"))
+    labelled = detection.forest_labels(table)
+    lists = detection.watchlist_from_outliers(detection.outliers(labelled))
+    sinks.write_parquet(lists, os.path.join(root, "lists"), partition_by=["chain"])
+    watchlist = spark.read.parquet(os.path.join(root, "lists"))
+    alerts = screen.screen_transactions(_tx(spark, base), _monitored(spark, base), watchlist)
+    return screen.with_alert_id(alerts)
