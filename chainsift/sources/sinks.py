@@ -28,11 +28,14 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# On reading, an unquoted empty field is NULL and a quoted one ("") is the
+# empty string; the read-side null token is a character that never occurs,
+# so it cannot turn "" into NULL.
 CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "mode": "FAILFAST",
     "ignoreLeadingWhiteSpace": "false",

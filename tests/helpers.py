@@ -44,3 +44,59 @@ def duck(tables: dict[str, str], sql: str) -> pd.DataFrame:
     for name, path in tables.items():
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con.sql(sql).df()
+
+
+def _canon(v):
+    import datetime
+
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and np.isnan(v)):
+        return None
+    if isinstance(v, datetime.datetime):
+        return pd.Timestamp(v).tz_localize(None) if v.tzinfo else pd.Timestamp(v)
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_canon(x) for x in v)
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        return v.item()
+    return v
+
+
+def _sorted_rows(df: pd.DataFrame) -> list[tuple]:
+    rows = [tuple(_canon(v) for v in r) for r in df.itertuples(index=False, name=None)]
+
+    def key(r):
+        return tuple((x is None, f"{x:.6e}" if isinstance(x, float) else str(x)) for x in r)
+
+    return sorted(rows, key=key)
+
+
+def _close(a, b) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, bool) or isinstance(b, bool):
+        return bool(a) == bool(b)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        return bool(np.isclose(float(a), float(b), rtol=1e-7, atol=1e-9))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return str(a) == str(b)
+
+
+def assert_same_rows(got: pd.DataFrame, exp: pd.DataFrame) -> None:
+    """Equal as multisets of rows; doubles within a relative tolerance."""
+    assert list(got.columns) == list(exp.columns), (list(got.columns), list(exp.columns))
+    assert len(got) == len(exp), (len(got), len(exp))
+    for i, (a, b) in enumerate(zip(_sorted_rows(got), _sorted_rows(exp))):
+        assert all(_close(x, y) for x, y in zip(a, b)), (i, a, b)
+
+
+def duck_folder(folder: str, sql: str) -> pd.DataFrame:
+    """Run SQL over every Parquet table of a folder, registered by name."""
+    import glob
+    import os
+
+    tables = {
+        os.path.basename(p)[: -len(".parquet")]: p for p in glob.glob(os.path.join(folder, "*.parquet"))
+    }
+    return duck(tables, sql)
