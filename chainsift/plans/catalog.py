@@ -23,6 +23,12 @@ from chainsift.session import materialize, work_path
 from chainsift.sources import sinks
 from chainsift.sources.tables import read_source, table_path
 
+def _write_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a Parquet table and continue from the written copy (even if empty)."""
+    sinks.write_parquet(df, path, partition_by=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 # ---------------------------------------------------------------------------
 # Address features
 
@@ -170,8 +176,8 @@ def transaction_quarantine(spark: SparkSession, base: str) -> DataFrame:
     root = work_path(spark, "transaction_quarantine")
     clean, quarantined = quality.split_quarantine(_tx(spark, base))
     sinks.write_parquet(clean, os.path.join(root, "clean"), partition_by=["chain"])
-    sinks.write_parquet(quarantined, os.path.join(root, "quarantine"), partition_by=["chain"])
-    return quality.quarantine_report(spark.read.parquet(os.path.join(root, "quarantine")))
+    written = _write_read(quarantined, os.path.join(root, "quarantine"), ["chain"])
+    return quality.quarantine_report(written)
 
 
 def canonical_transactions(spark: SparkSession, base: str) -> DataFrame:
@@ -179,9 +185,8 @@ def canonical_transactions(spark: SparkSession, base: str) -> DataFrame:
     root = work_path(spark, "canonical_transactions")
     tx = _tx(spark, base)
     state_path = os.path.join(root, "state")
-    state = quality.merge_document_counts(None, tx)
-    sinks.write_parquet(state, state_path, partition_by=["chain"])
-    return quality.canonical_from_counts(spark.read.parquet(state_path)).select(
+    state = _write_read(quality.merge_document_counts(None, tx), state_path, ["chain"])
+    return quality.canonical_from_counts(state).select(
         *quality.CANONICAL_COLUMNS, "copies"
     )
 
@@ -229,9 +234,7 @@ def isolation_forest_model(spark: SparkSession, base: str) -> DataFrame:
     """Fitted isolation trees per chain, persisted as a node table."""
     z, zcols = detection.standardized_view(_features(spark, base), ["chain"])
     model = forest.fit_isolation_forest(materialize(z), zcols)
-    path = work_path(spark, "isolation_forest_model")
-    sinks.write_parquet(model, path, partition_by=["chain"])
-    return spark.read.parquet(path)
+    return _write_read(model, work_path(spark, "isolation_forest_model"), ["chain"])
 
 
 def isolation_forest_scores(spark: SparkSession, base: str) -> DataFrame:
@@ -272,8 +275,7 @@ def outlier_watchlist(spark: SparkSession, base: str) -> DataFrame:
     rows = detection.outliers(_labelled(spark, base))
     lists = detection.watchlist_from_outliers(rows)
     root = work_path(spark, "outlier_watchlist")
-    sinks.write_parquet(lists, os.path.join(root, "table"), partition_by=["chain"])
-    table = spark.read.parquet(os.path.join(root, "table"))
+    table = _write_read(lists, os.path.join(root, "table"), ["chain"])
     chains = [r["chain"] for r in table.select("chain").distinct().collect()]
     targets = {c: os.path.join(root, "lists", f"outliers_{c}.csv") for c in chains}
     sinks.publish_per_group(
@@ -337,8 +339,7 @@ def extract_contracts(spark: SparkSession, base: str) -> DataFrame:
 def extract_transactions(spark: SparkSession, base: str) -> DataFrame:
     """Transactions from the cutoff on, 11 columns, written as Parquet by chain."""
     path = work_path(spark, "extract_transactions")
-    sinks.write_parquet(extract.extract_transactions(_tx(spark, base)), path, partition_by=["chain"])
-    return spark.read.parquet(path).select(*extract.TRANSACTION_COLUMNS)
+    return _write_read(extract.extract_transactions(_tx(spark, base)), path, ["chain"])
 
 
 def extract_lending_events(spark: SparkSession, base: str) -> DataFrame:
@@ -357,9 +358,7 @@ def extract_tokens(spark: SparkSession, base: str) -> DataFrame:
 def extract_token_transfers(spark: SparkSession, base: str) -> DataFrame:
     """Every token transfer, copied whole."""
     path = work_path(spark, "extract_token_transfers")
-    df = extract.extract_token_transfers(read_source(spark, base, "token_transfers"))
-    sinks.write_parquet(df, path)
-    return spark.read.parquet(path).select(*extract.TOKEN_TRANSFER_COLUMNS)
+    return _write_read(extract.extract_token_transfers(read_source(spark, base, "token_transfers")), path)
 
 
 def capped_transaction_extract(spark: SparkSession, base: str) -> DataFrame:
@@ -536,7 +535,6 @@ def end_to_end_screening(spark: SparkSession, base: str) -> DataFrame:
     table = jobs.feature_job(spark, table_path(base, "transactions"), os.path.join(root, "features"))
     labelled = detection.forest_labels(table)
     lists = detection.watchlist_from_outliers(detection.outliers(labelled))
-    sinks.write_parquet(lists, os.path.join(root, "lists"), partition_by=["chain"])
-    watchlist = spark.read.parquet(os.path.join(root, "lists"))
+    watchlist = _write_read(lists, os.path.join(root, "lists"), ["chain"])
     alerts = screen.screen_transactions(_tx(spark, base), _monitored(spark, base), watchlist)
     return screen.with_alert_id(alerts)

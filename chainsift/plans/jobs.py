@@ -52,8 +52,9 @@ def chained_feature_job(
 ) -> DataFrame:
     """Extract transactions from the cutoff, write the extract, then the features with a header."""
     tx = read_transactions(spark, transactions_path)
-    sinks.write_parquet(extract.extract_transactions(tx, since), extract_path, partition_by=["chain"])
-    extracted = spark.read.parquet(extract_path)
+    rows = extract.extract_transactions(tx, since)
+    sinks.write_parquet(rows, extract_path, partition_by=["chain"])
+    extracted = spark.read.schema(rows.schema).parquet(extract_path)
     features = address_features(extracted)
     sinks.write_csv(features, output_path, partition_by=["chain"])
     return features

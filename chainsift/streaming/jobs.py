@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chainsift import schemas
@@ -95,17 +96,22 @@ def stream_address_degree(
     return run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
 
+DEGREE_TABLE = T.StructType(
+    [f for f in schemas.FEATURE_TABLE.fields if f.name in ("chain", "user_address", "user_in_degree", "user_out_degree")]
+)
+
+
 def read_address_degree(spark: SparkSession, output: str) -> DataFrame:
-    return changelog.read_current(spark, output, FEATURE_KEYS)
+    return changelog.read_current(spark, output, FEATURE_KEYS, DEGREE_TABLE)
 
 
 # ---------------------------------------------------------------------------
 # All 17 features
 
 
-def _features_for_keys(spark: SparkSession, legs_root: str, keys: DataFrame) -> DataFrame:
+def _features_for_keys(spark: SparkSession, legs_root: str, keys: DataFrame, schema) -> DataFrame:
     """Recompute the features of the given (chain, address) keys from all their legs."""
-    legs = spark.read.parquet(legs_root)
+    legs = spark.read.schema(schema).parquet(legs_root)
     touched = legs.join(keys, ["chain", "address"], "left_semi")
     nulls = legs.where(F.col("address").isNull()).join(
         keys.where(F.col("address").isNull()).select("chain"), "chain", "left_semi"
@@ -124,14 +130,11 @@ def update_features(
     go to the feature change log.  Untouched addresses keep their rows.
     """
     spark = batch.sparkSession
-    legs = transaction_legs(batch).withColumn(changelog.BATCH, F.lit(batch_id).cast("long"))
-    legs.drop(changelog.BATCH).write.mode("overwrite").parquet(
-        os.path.join(legs_root, f"{changelog.BATCH}={batch_id}")
-    )
-    keys = spark.read.parquet(os.path.join(legs_root, f"{changelog.BATCH}={batch_id}")).select(
-        "chain", "address"
-    ).distinct()
-    rows = _features_for_keys(spark, legs_root, keys)
+    legs = transaction_legs(batch)
+    folder = os.path.join(legs_root, f"{changelog.BATCH}={batch_id}")
+    legs.write.mode("overwrite").parquet(folder)
+    keys = spark.read.schema(legs.schema).parquet(folder).select("chain", "address").distinct()
+    rows = _features_for_keys(spark, legs_root, keys, legs.schema)
     changelog.write_batch(rows, output, batch_id)
 
 
@@ -152,7 +155,7 @@ def stream_address_features(
 
 
 def read_features(spark: SparkSession, output: str) -> DataFrame:
-    current = changelog.read_current(spark, output, FEATURE_KEYS)
+    current = changelog.read_current(spark, output, FEATURE_KEYS, schemas.FEATURE_TABLE)
     return current.select(*FEATURE_KEYS, *schemas.FEATURES)
 
 
