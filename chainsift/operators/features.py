@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from chainsift import schemas
 from chainsift.functions.columns import amount, safe_divide
 from chainsift.operators.transactions import INBOUND, OUTBOUND, transaction_legs
+from chainsift.session import materialize
 
 DAY_SECONDS = 86400
 DIRECTIONS = (INBOUND, OUTBOUND)
@@ -321,26 +322,43 @@ def balance(tx: DataFrame, by: list[str] | None = None) -> DataFrame:
     )
 
 
-def inter_arrival_gaps(tx: DataFrame, by: list[str] | None = None) -> DataFrame:
+def inter_arrival_gaps(tx: DataFrame, by: list[str] | None = None, partitions: int | None = None) -> DataFrame:
     """Seconds since the same address's previous leg in the same direction.
 
     One row per leg with a block time (the inbound leg of a contract
     creation has no address and is skipped).  Legs are ordered by block
     time, then ``_id``; the first leg gets NULL and a tie gets 0.
 
-    This is a row-level output, so each (address, direction) history is
-    sorted in one task: use it for inspection, not for features.
+    A hot address must not be sorted in one task, so this is a distributed
+    lag: legs are range-partitioned on (key, time, id) — a long history
+    spans many partitions — and lagged within each partition.  The first
+    leg of a key in a partition takes its predecessor from the last leg of
+    that key in an earlier partition, found on a per-partition summary of
+    at most one row per (partition, key).
     """
     by = ["chain"] if by is None else by
-    legs = transaction_legs(tx, by).where(
-        F.col("ts").isNotNull() & F.col("address").isNotNull()
+    spark = tx.sparkSession
+    keys = [*by, "address", "direction"]
+    legs = transaction_legs(tx, by).where(F.col("ts").isNotNull() & F.col("address").isNotNull())
+    legs = legs.select(*keys, "_id", "ts")
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(
+        legs.repartitionByRange(n, *keys, "ts", "_id").withColumn("part", F.spark_partition_id())
     )
-    w = Window.partitionBy(*by, "address", "direction").orderBy("ts", "_id")
-    return legs.select(
+    local = Window.partitionBy("part", *keys).orderBy("ts", "_id")
+    lagged = ranged.withColumn("prev", F.lag("ts").over(local))
+    ends = ranged.groupBy("part", *keys).agg(F.max(F.struct("ts", "_id")).alias("last"))
+    across = Window.partitionBy(*keys).orderBy("part")
+    carry = ends.select(
+        "part", *keys, F.lag(F.col("last.ts")).over(across).alias("carried")
+    )
+    # Only the first leg of a key in a partition lacks a local predecessor.
+    out = lagged.join(carry, ["part", *keys], "left").select(
         *by,
         F.col("address").alias("user_address"),
         "direction",
         "_id",
         F.col("ts").alias("block_timestamp"),
-        (F.col("ts") - F.lag("ts").over(w)).alias("timestamp_diff"),
+        (F.col("ts") - F.coalesce(F.col("prev"), F.col("carried"))).alias("timestamp_diff"),
     )
+    return out

@@ -13,30 +13,35 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+CHECKPOINT_SUBDIR = "_chainsift_checkpoints"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Raises when the session has none: a machine-local default would be
-    lost with the executor that wrote it.
+    Uses ``spark.checkpoint.dir`` (or the folder set on the SparkContext).
+    When the session names none, a folder under the session's warehouse
+    directory is used and registered, since that location is shared
+    storage on a cluster; a machine-local temporary folder never is.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        return conf
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    raise RuntimeError(
-        "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
-    )
+    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if conf:
+        spark.sparkContext.setCheckpointDir(conf)
+        return spark.sparkContext.getCheckpointDir() or conf
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    spark.sparkContext.setCheckpointDir(warehouse.rstrip("/") + "/" + CHECKPOINT_SUBDIR)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def ensure_checkpoint_dir(spark: SparkSession, path: str) -> str:
-    """Use ``path`` as the checkpoint folder only if the session has none yet."""
-    try:
-        return checkpoint_dir(spark)
-    except RuntimeError:
+    """Use ``path`` as the checkpoint folder only if the session names none."""
+    has_conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not spark.sparkContext.getCheckpointDir() and not has_conf:
         spark.sparkContext.setCheckpointDir(path)
-        return spark.sparkContext.getCheckpointDir() or path
+    return checkpoint_dir(spark)
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
