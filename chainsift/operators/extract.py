@@ -91,6 +91,11 @@ def has_fields(*names: str) -> F.Column:
     return cond
 
 
+def on_chains(ids: list[str] | None = None, column: str = "chainId") -> F.Column:
+    """The document's chain id is exactly one of ``ids`` (case and blanks matter)."""
+    return F.col(column).isin(CHAIN_IDS if ids is None else ids)
+
+
 def cap(df: DataFrame, n: int | None, order_by: list[str] | None = None) -> DataFrame:
     """At most ``n`` rows, the first by ``order_by`` (default ``_id``); all rows when n is None.
 
@@ -107,9 +112,7 @@ def extract_wallets(
 ) -> DataFrame:
     """Wallets with daily transactions and balance logs on the chosen chains; 19 columns."""
     chains = CHAIN_IDS if chains is None else chains
-    kept = wallets.where(
-        has_fields("dailyAllTransactions", "balanceChangeLogs") & F.col("chainId").isin(chains)
-    )
+    kept = wallets.where(has_fields("dailyAllTransactions", "balanceChangeLogs") & on_chains(chains))
     return cap(conform(kept, WALLET_COLUMNS), limit)
 
 
@@ -130,7 +133,7 @@ def extract_contracts(
 ) -> DataFrame:
     """Smart contracts on the chosen chains; 26 columns."""
     chains = CHAIN_IDS if chains is None else chains
-    kept = contracts.where(F.col("chainId").isin(chains))
+    kept = contracts.where(on_chains(chains))
     return cap(conform(kept, CONTRACT_COLUMNS), limit)
 
 

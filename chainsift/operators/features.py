@@ -226,6 +226,19 @@ def address_features_from_legs(legs: DataFrame, by: list[str]) -> DataFrame:
     return combined.select(*by, F.col("address").alias("user_address"), *out)
 
 
+def fill_features(df: DataFrame) -> DataFrame:
+    """Missing counts become 0 and missing (or NaN) real features 0.0."""
+    counts = [c for c in schemas.COUNT_FEATURES if c in df.columns]
+    reals = [c for c in schemas.REAL_FEATURES if c in df.columns]
+    return df.na.fill(0, subset=counts).na.fill(0.0, subset=reals)
+
+
+def feature_columns(df: DataFrame, key: str = "user_address") -> tuple[DataFrame, list[str]]:
+    """Split a feature table into its key columns and the feature column names."""
+    cols = [c for c in df.columns if c in schemas.FEATURES]
+    return df.select(*[c for c in df.columns if c not in cols]), cols
+
+
 def address_features(tx: DataFrame, by: list[str] | None = None) -> DataFrame:
     """The 17 features per (``by``, address) from raw transactions.
 

@@ -61,6 +61,32 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumn("error", error)
 
 
+def match_watchlist(
+    df: DataFrame,
+    watchlist: DataFrame,
+    address: str = "address",
+    chain: str = "chain",
+    flag: str | None = None,
+    lowercase: bool = False,
+) -> DataFrame:
+    """Rows whose ``address`` is listed for their ``chain`` (exact match by default).
+
+    Without ``flag`` the listed rows are kept (a semi join); with ``flag``
+    every row is kept and ``flag`` says whether it is listed.  NULL never
+    matches.  The list is joined, never collected, so it may be any size.
+    """
+    listed = watchlist.select(
+        F.col("chain").alias("__chain"), _lower(F.col("address"), lowercase).alias("__address")
+    ).where(F.col("__address").isNotNull()).distinct()
+    cond = (F.col(chain) == F.col("__chain")) & (_lower(F.col(address), lowercase) == F.col("__address"))
+    if flag is None:
+        return df.join(listed, cond, "left_semi")
+    marked = df.join(listed.withColumn("__hit", F.lit(True)), cond, "left")
+    return marked.withColumn(flag, F.coalesce(F.col("__hit"), F.lit(False))).drop(
+        "__chain", "__address", "__hit"
+    )
+
+
 def _lower(c: Column, lowercase: bool) -> Column:
     return F.lower(c) if lowercase else c
 
