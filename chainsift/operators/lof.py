@@ -56,32 +56,47 @@ def _with_ids(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def local_knn(q_ids, q_x, r_ids, r_x, k: int):
+def local_knn(q_ids, q_x, r_ids, r_x, k: int, chunk: int = 256):
     """For each query row, the k nearest reference rows other than itself.
 
-    Returns (query id, reference id, distance) triples, ties broken by id.
+    Returns (query ids, reference ids, distances) as arrays, ties broken by
+    id: reference rows are sorted by id first, and a stable sort on
+    distance keeps that order among equal distances.
     """
-    out_q, out_r, out_d = [], [], []
-    if k <= 0 or len(r_ids) == 0:
-        return out_q, out_r, out_d
+    empty = (np.array([], dtype=object), np.array([], dtype=object), np.array([], dtype=float))
+    if k <= 0 or len(r_ids) == 0 or len(q_ids) == 0:
+        return empty
     r_order = np.argsort(r_ids, kind="mergesort")
     r_ids, r_x = r_ids[r_order], r_x[r_order]
-    for start in range(0, len(q_ids), 256):
-        qx = q_x[start : start + 256]
+    take = min(k + 1, len(r_ids))
+    # Position of each query row among the reference rows (-1 if absent),
+    # so that a row is never its own neighbour.
+    where = {rid: i for i, rid in enumerate(r_ids)}
+    self_pos = np.array([where.get(q, -1) for q in q_ids], dtype=np.int64)
+    out_q, out_r, out_d = [], [], []
+    for start in range(0, len(q_ids), chunk):
+        qi = q_ids[start : start + chunk]
+        qx = q_x[start : start + chunk]
         d = np.sqrt(((qx[:, None, :] - r_x[None, :, :]) ** 2).sum(axis=2))
-        for i in range(len(qx)):
-            qi = q_ids[start + i]
-            row = d[i]
-            keep = r_ids != qi
-            cand = np.flatnonzero(keep)
-            if len(cand) == 0:
-                continue
-            # Stable sort on distance keeps id order among equal distances.
-            order = cand[np.argsort(row[cand], kind="mergesort")][:k]
-            out_q.extend([qi] * len(order))
-            out_r.extend(r_ids[order].tolist())
-            out_d.extend(row[order].tolist())
-    return out_q, out_r, out_d
+        pos = self_pos[start : start + chunk]
+        has_self = pos >= 0
+        d[np.flatnonzero(has_self), pos[has_self]] = np.inf
+        # Candidates: every distance up to the row's take-th smallest, ties
+        # included; only those are sorted, by (row, distance, id position).
+        kth = np.partition(d, take - 1, axis=1)[:, take - 1]
+        rows, cols = np.nonzero(d <= kth[:, None])
+        dist = d[rows, cols]
+        order = np.lexsort((cols, dist, rows))
+        rows, cols, dist = rows[order], cols[order], dist[order]
+        finite = np.isfinite(dist)
+        rows, cols, dist = rows[finite], cols[finite], dist[finite]
+        starts = np.r_[0, np.flatnonzero(np.diff(rows)) + 1]
+        rank = np.arange(len(rows)) - np.repeat(starts, np.diff(np.r_[starts, len(rows)]))
+        keep = rank < k
+        out_q.append(qi[rows[keep]])
+        out_r.append(r_ids[cols[keep]])
+        out_d.append(dist[keep])
+    return np.concatenate(out_q), np.concatenate(out_r), np.concatenate(out_d)
 
 
 def _knn_schema(by_fields) -> T.StructType:
@@ -123,8 +138,8 @@ def _block_search(by: list[str], schema: T.StructType):
         # Typed columns, so that a group with no neighbours (a lone row)
         # still converts to the declared Arrow types.
         cols = {b: pd.Series([pdf[b].iloc[0]] * n, dtype=object) for b in by}
-        cols["q"] = pd.Series(out_q, dtype=object)
-        cols["o"] = pd.Series(out_r, dtype=object)
+        cols["q"] = pd.Series(list(out_q), dtype=object)
+        cols["o"] = pd.Series(list(out_r), dtype=object)
         cols["d"] = pd.Series(out_d, dtype="float64")
         return pd.DataFrame(cols)[[f.name for f in schema.fields]]
 
