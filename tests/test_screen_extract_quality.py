@@ -5,9 +5,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chainsift import schemas
 from chainsift.operators import extract, quality, screen
