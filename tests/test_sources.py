@@ -60,3 +60,31 @@ def test_match_watchlist_flag_and_semi(spark):
     assert screen.match_watchlist(rows, wl, lowercase=True).count() == 2
     flagged = screen.match_watchlist(rows, wl, flag="listed").toPandas()
     assert len(flagged) == 4 and flagged.listed.sum() == 1
+
+
+def test_risk_list_files_and_appended_csv(spark, tmp_path):
+    from chainsift.sources import sinks
+
+    # Made-up list files: a header, then one address per line.
+    (tmp_path / "fantom.csv").write_text("user_address\n0xA\n0xA\n0xB\n")
+    (tmp_path / "polygon.csv").write_text("user_address,user_in_degree\n0xC,3\n")
+    lists = tables.read_risk_list_files(
+        spark, {"fantom": str(tmp_path / "fantom.csv"), "polygon": str(tmp_path / "polygon.csv")}
+    )
+    assert sorted(map(tuple, lists.collect())) == [("fantom", "0xA"), ("fantom", "0xB"), ("polygon", "0xC")]
+
+    out = str(tmp_path / "appended")
+    rows = spark.createDataFrame([("1", "x")], "_id string, name string")
+    sinks.append_csv(rows, out, ["_id", "name", "absent"])
+    sinks.append_csv(rows, out, ["_id", "name", "absent"])
+    import os
+
+    parts = [p for p in os.listdir(out) if p.startswith("part-")]
+    data = []
+    for p in parts:
+        lines = (tmp_path / "appended" / p).read_text().splitlines()
+        if lines:
+            assert lines[0] == "_id,name,absent"  # one header per file
+            assert "_id,name,absent" not in lines[1:]
+            data += lines[1:]
+    assert data == ["1,x,", "1,x,"]

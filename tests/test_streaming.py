@@ -91,3 +91,38 @@ def test_alert_outbox_picks_up_new_list_and_never_repeats(spark, sf0001, tmp_pat
     got = jobs.read_outbox(spark, outbox).toPandas()
     exp = screen.with_alert_id(screen.screen_transactions(tx, monitored, wl)).toPandas()
     assert_same_rows(got, exp[got.columns])
+
+
+def test_outbox_uses_the_list_current_at_each_batch(spark, sf0001, tmp_path):
+    tx = read_source(spark, sf0001, "transactions")
+    monitored = read_source(spark, sf0001, "monitored_wallets")
+    full = screen.build_watchlist(read_source(spark, sf0001, "watchlist_rows"))
+    empty = full.limit(0)
+    current = {"list": empty}
+    landing, outbox, ckpt = str(tmp_path / "landing"), str(tmp_path / "outbox"), str(tmp_path / "ckpt")
+    early, late = tx.where(F.col("block_number") % 2 == 0), tx.where(F.col("block_number") % 2 == 1)
+    early.coalesce(1).write.mode("append").parquet(landing)
+    jobs.stream_alerts(jobs.read_stream(spark, landing, schemas.TRANSACTIONS, 1), monitored,
+                       lambda: current["list"], outbox, ckpt)
+    assert jobs.read_outbox(spark, outbox).count() == 0
+    current["list"] = full  # the list is replaced; only later arrivals see it
+    late.coalesce(1).write.mode("append").parquet(landing)
+    jobs.stream_alerts(jobs.read_stream(spark, landing, schemas.TRANSACTIONS, 1), monitored,
+                       lambda: current["list"], outbox, ckpt)
+    got = jobs.read_outbox(spark, outbox).toPandas()
+    exp = screen.with_alert_id(screen.screen_transactions(late, monitored, full)).toPandas()
+    assert_same_rows(got, exp[got.columns])
+
+
+def test_changelog_latest_version_and_compaction(spark, tmp_path):
+    from chainsift.streaming import changelog
+
+    root, base = str(tmp_path / "log"), str(tmp_path / "base")
+    keys = ["chain", "user_address"]
+    changelog.write_batch(spark.createDataFrame([("c", "a", 1), ("c", "b", 1)], "chain string, user_address string, n long"), root, 0)
+    changelog.write_batch(spark.createDataFrame([("c", "a", 5)], "chain string, user_address string, n long"), root, 1)
+    changelog.write_batch(spark.createDataFrame([("c", "a", 7)], "chain string, user_address string, n long"), root, 1)
+    current = {r["user_address"]: r["n"] for r in changelog.read_current(spark, root, keys).collect()}
+    assert current == {"a": 7, "b": 1}
+    compacted = {r["user_address"]: r["n"] for r in changelog.compact(spark, root, keys, base).collect()}
+    assert compacted == current
