@@ -150,3 +150,21 @@ def test_lof_single_row_and_approximate_rows(spark):
     assert len(got) == 81
     assert got[got.chain == "solo"].lof.iloc[0] == 1.0
     assert got.lof.notna().all()
+
+
+def test_approximate_lof_tracks_exact(spark, sf001):
+    from chainsift import schemas
+    from chainsift.operators import features
+    from chainsift.session import materialize
+    from chainsift.sources.tables import read_source
+
+    z = detect.standardize(features.address_features(read_source(spark, sf001, "transactions")))
+    rows = materialize(z.select("chain", "user_address", *schemas.FEATURES))
+    ex = lof.exact_neighbours(rows, schemas.FEATURES, "user_address", ["chain"], 100)
+    ap = lof.approx_neighbours(rows, schemas.FEATURES, "user_address", ["chain"], 100)
+    found = ex.join(ap.select("chain", "q", "o"), ["chain", "q", "o"], "left_semi").count()
+    assert found / ex.count() >= 0.9
+    exact = lof.lof_from_neighbours(ex, rows, "user_address", ["chain"]).toPandas()
+    approx = lof.lof_from_neighbours(ap, rows, "user_address", ["chain"]).toPandas()
+    both = exact.merge(approx, on=["chain", "user_address"])
+    assert both[["lof_x", "lof_y"]].rank().corr().iloc[0, 1] >= 0.95
