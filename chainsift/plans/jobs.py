@@ -87,7 +87,12 @@ def main(argv: list[str] | None = None) -> None:
     d.add_argument("features")
     d.add_argument("output")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"chainsift-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"chainsift-{args.job}")
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .getOrCreate()
+    )
     if args.job == "features":
         feature_job(spark, os.path.abspath(args.transactions), args.output)
     else:
