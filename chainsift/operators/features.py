@@ -109,10 +109,20 @@ def time_gaps(legs: DataFrame, keys: list[str], fold: bool) -> DataFrame:
         legs.where(F.col("ts").isNotNull())
         .groupBy(*keys, "direction", "ts")
         .agg(F.count(F.lit(1)).alias("reps"))
-        .withColumn("day", F.floor(F.col("ts") / F.lit(DAY_SECONDS)))
     )
+    return gaps_from_days(day_summaries(times, keys), keys, fold)
+
+
+def day_summaries(times: DataFrame, keys: list[str]) -> DataFrame:
+    """Per (keys, direction, UTC day) of distinct (ts, reps) rows: distinct times,
+    timed rows, first and last time and the largest gap inside the day.
+
+    The sort runs per (key, direction, day): at most 86,400 distinct
+    seconds per task, whatever the data size.
+    """
+    times = times.withColumn("day", F.floor(F.col("ts") / F.lit(DAY_SECONDS)))
     in_day = Window.partitionBy(*keys, "direction", "day").orderBy("ts")
-    days = (
+    return (
         times.withColumn("gap", F.col("ts") - F.lag("ts").over(in_day))
         .groupBy(*keys, "direction", "day")
         .agg(
@@ -123,6 +133,10 @@ def time_gaps(legs: DataFrame, keys: list[str], fold: bool) -> DataFrame:
             F.max("gap").alias("inner_gap"),
         )
     )
+
+
+def gaps_from_days(days: DataFrame, keys: list[str], fold: bool) -> DataFrame:
+    """Stitch day summaries into distinct times, timed rows and the longest gap per key."""
     across = Window.partitionBy(*keys).orderBy("direction", "day")
     days = days.withColumn(
         "gap",
@@ -183,6 +197,16 @@ def address_features_from_legs(legs: DataFrame, by: list[str]) -> DataFrame:
         ],
         keys,
     )
+    return finish_features(combined, by)
+
+
+def finish_features(combined: DataFrame, by: list[str]) -> DataFrame:
+    """The 17 feature columns from one row of partial results per (by..., address).
+
+    ``combined`` holds ``degree_in``, ``mean_in``, ``stddev_in``,
+    ``total_in``, ``unique_degree_in``, ``n_times_in``, ``max_gap_in``, the
+    ``_out`` versions and ``sink_value``.
+    """
 
     def feature(d: str) -> dict[str, Column]:
         gap = F.col(f"max_gap_{d}")
