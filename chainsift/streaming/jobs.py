@@ -18,9 +18,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chainsift import schemas
 from chainsift.operators import screen
-from chainsift.operators.features import address_features_from_legs
 from chainsift.operators.transactions import transaction_legs
-from chainsift.streaming import changelog
+from chainsift.streaming import changelog, state
 
 FEATURE_KEYS = ["chain", "user_address"]
 
@@ -109,53 +108,14 @@ def read_address_degree(spark: SparkSession, output: str) -> DataFrame:
 # All 17 features
 
 
-# The leg table is partitioned by a hash bucket of (chain, address), so a
-# batch re-reads only the buckets of the addresses it touched.
-LEG_BUCKETS = 32
-
-
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("chain", "address"), F.lit(LEG_BUCKETS)).cast("int")
-
-
-def _features_for_keys(
-    spark: SparkSession, legs_root: str, keys: DataFrame, schema, buckets: list[int]
-) -> DataFrame:
-    """Recompute the features of the given (chain, address) keys from all their legs."""
-    legs = spark.read.schema(T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType())]))
-    legs = legs.parquet(legs_root).where(F.col("bucket").isin(buckets)).drop("bucket")
-    touched = legs.join(keys, ["chain", "address"], "left_semi")
-    nulls = legs.where(F.col("address").isNull()).join(
-        keys.where(F.col("address").isNull()).select("chain"), "chain", "left_semi"
-    )
-    return address_features_from_legs(touched.unionByName(nulls), ["chain"])
-
-
-def update_features(
-    batch: DataFrame, batch_id: int, legs_root: str, output: str
-) -> None:
+def update_features(batch: DataFrame, batch_id: int, state_root: str, output: str) -> None:
     """Merge one batch of transactions into the feature table.
 
-    The batch's legs are appended to the leg table (one folder per batch,
-    so a replay overwrites its own folder; partitioned by address bucket),
-    then only the addresses the batch touched are recomputed from all their
-    legs, reading only their buckets, and their new rows go to the feature
-    change log.  Untouched addresses keep their rows.
+    Only the addresses the batch touches get new rows (in the feature
+    change log); their state merges without re-reading their history (see
+    :mod:`chainsift.streaming.state`).  Untouched addresses keep their rows.
     """
-    spark = batch.sparkSession
-    legs = transaction_legs(batch)
-    leg_schema = T.StructType(list(legs.schema.fields))
-    folder = os.path.join(legs_root, f"{changelog.BATCH}={batch_id}")
-    # One file per bucket and batch: the batch's legs are grouped by bucket first.
-    bucketed = legs.withColumn("bucket", _bucket()).repartition("bucket")
-    bucketed.write.mode("overwrite").partitionBy("bucket").parquet(folder)
-    with_bucket = T.StructType(leg_schema.fields + [T.StructField("bucket", T.IntegerType())])
-    written = spark.read.schema(with_bucket).parquet(folder)
-    keys = written.select("chain", "address").distinct()
-    # At most LEG_BUCKETS numbers reach the driver.
-    buckets = [r["bucket"] for r in written.select("bucket").distinct().collect()]
-    rows = _features_for_keys(spark, legs_root, keys, leg_schema, buckets)
-    changelog.write_batch(rows, output, batch_id)
+    state.update(batch, batch_id, state_root, output)
 
 
 def stream_address_features(
@@ -164,8 +124,8 @@ def stream_address_features(
     """Maintain the 17 features over a transaction stream.
 
     Late rows that fall between earlier times change gaps, velocity and
-    acceleration exactly as in a batch run, because touched addresses are
-    recomputed from their complete leg history.
+    acceleration exactly as in a batch run: the touched days are
+    re-summarized from their distinct times and the gaps re-stitched.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:

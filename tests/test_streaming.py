@@ -39,9 +39,11 @@ def test_two_batch_merge_equals_batch(spark, odd_dir, tmp_path):
     jobs.update_features(tx.where(~early), 1, legs, table)
     got = jobs.read_features(spark, table).toPandas()
     assert_same_rows(got, address_features(tx).toPandas())
+    from chainsift.operators.transactions import transaction_legs
+
     touched = {
         (r["chain"], r["address"])
-        for r in spark.read.parquet(os.path.join(legs, "batch=1")).select("chain", "address").distinct().collect()
+        for r in transaction_legs(tx.where(~early)).select("chain", "address").distinct().collect()
     }
     keep = first[[(c, a) not in touched for c, a in zip(first.chain, first.user_address)]]
     merged = got.merge(keep[["chain", "user_address", "user_in_degree"]], on=["chain", "user_address"])
