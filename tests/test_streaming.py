@@ -128,3 +128,14 @@ def test_changelog_latest_version_and_compaction(spark, tmp_path):
     assert current == {"a": 7, "b": 1}
     compacted = {r["user_address"]: r["n"] for r in changelog.compact(spark, root, keys, base).collect()}
     assert compacted == current
+
+
+def test_three_arbitrary_batches_equal_batch(spark, odd_dir, tmp_path):
+    tx = read_source(spark, odd_dir, "transactions")
+    # Batches cut across addresses, days and chains (not by arrival time),
+    # so late rows fall between earlier times of the same address.
+    part = F.abs(F.xxhash64("_id")) % 3
+    state, table = str(tmp_path / "state"), str(tmp_path / "features")
+    for i in range(3):
+        jobs.update_features(tx.where(part == i), i, state, table)
+    assert_same_rows(jobs.read_features(spark, table).toPandas(), address_features(tx).toPandas())
