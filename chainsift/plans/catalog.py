@@ -470,17 +470,18 @@ INCREMENT_SPLIT = "2023-12-01T00:00:00Z"
 def incremental_address_features(spark: SparkSession, base: str) -> DataFrame:
     """Build the feature table from a first batch, then merge a second one.
 
-    Only the addresses the second batch touches are recomputed; the leg
-    table kept beside the feature table is the merge state.
+    Only the addresses the second batch touches get new rows; the merge
+    state (value moments, counterparty pairs, per-day time summaries) is
+    kept beside the feature table.
     """
     from chainsift.streaming import jobs as stream_jobs
 
     root = work_path(spark, "incremental_address_features")
-    legs, table = os.path.join(root, "legs"), os.path.join(root, "features")
+    state, table = os.path.join(root, "state"), os.path.join(root, "features")
     tx = _tx(spark, base)
     first = F.col("item_timestamp") < F.lit(INCREMENT_SPLIT)
-    stream_jobs.update_features(tx.where(first), 0, legs, table)
-    stream_jobs.update_features(tx.where(~first | F.col("item_timestamp").isNull()), 1, legs, table)
+    stream_jobs.update_features(tx.where(first), 0, state, table)
+    stream_jobs.update_features(tx.where(~first | F.col("item_timestamp").isNull()), 1, state, table)
     return stream_jobs.read_features(spark, table)
 
 

@@ -31,7 +31,7 @@ def _land(df, landing, parts):
 def test_two_batch_merge_equals_batch(spark, odd_dir, tmp_path):
     tx = read_source(spark, odd_dir, "transactions")
     early = F.col("item_timestamp") < "2023-12-01T00:00:00Z"
-    legs, table = str(tmp_path / "legs"), str(tmp_path / "features")
+    legs, table = str(tmp_path / "state"), str(tmp_path / "features")
     jobs.update_features(tx.where(early), 0, legs, table)
     first = jobs.read_features(spark, table).toPandas()
     jobs.update_features(tx.where(~early), 1, legs, table)
@@ -55,7 +55,7 @@ def test_streams_survive_restart_and_equal_batch(spark, sf0001, tmp_path):
     landing = str(tmp_path / "landing")
     ingest_out, ingest_ckpt = str(tmp_path / "ingest"), str(tmp_path / "ingest_ckpt")
     deg_out, deg_ckpt = str(tmp_path / "deg"), str(tmp_path / "deg_ckpt")
-    feat_state, feat_out, feat_ckpt = str(tmp_path / "legs"), str(tmp_path / "feat"), str(tmp_path / "feat_ckpt")
+    feat_state, feat_out, feat_ckpt = str(tmp_path / "state"), str(tmp_path / "feat"), str(tmp_path / "feat_ckpt")
 
     def s():
         return jobs.read_stream(spark, landing, schemas.TRANSACTIONS, files_per_batch=1)
