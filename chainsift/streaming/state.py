@@ -111,12 +111,21 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, before: int) ->
     return spark.read.schema(full).parquet(path).where(F.col(changelog.BATCH) < before).drop(changelog.BATCH)
 
 
-def _current(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], before: int) -> DataFrame:
+def _current(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    keys: list[str],
+    before: int,
+    touched: DataFrame,
+    touched_keys: list[str],
+) -> DataFrame:
+    """Latest stored version (batches before ``before``) of the touched keys only."""
     if not changelog.exists(spark, path):
         return spark.createDataFrame([], schema)
     full = T.StructType(schema.fields + [T.StructField(changelog.BATCH, T.LongType())])
     log = spark.read.schema(full).parquet(path).where(F.col(changelog.BATCH) < before)
-    return changelog.latest(log, keys)
+    return changelog.latest(_semi(log, touched, touched_keys), keys)
 
 
 def _merge_moments(parts: DataFrame) -> DataFrame:
@@ -179,7 +188,7 @@ def update(batch: DataFrame, batch_id: int, root: str, output: str) -> None:
     batch_moments = batch_moments.join(added, KEYS, "left").withColumn(
         "unique", F.coalesce(F.col("unique"), F.lit(0)).cast("long")
     )
-    stored = _semi(_current(spark, paths["moments"], MOMENTS, KEYS, batch_id), batch_moments, KEYS)
+    stored = _current(spark, paths["moments"], MOMENTS, KEYS, batch_id, batch_moments, KEYS)
     merged = _merge_moments(stored.unionByName(batch_moments.select(*MOMENTS.fieldNames())))
     changelog.write_batch(merged.select(*MOMENTS.fieldNames()), paths["moments"], batch_id)
 
@@ -205,11 +214,12 @@ def update(batch: DataFrame, batch_id: int, root: str, output: str) -> None:
 
     # Features of every touched address, from the merged state.
     addresses = legs.select("chain", "address").distinct()
-    moments_now = _semi(
-        _current(spark, paths["moments"], MOMENTS, KEYS, batch_id + 1), addresses, ["chain", "address"]
+    moments_now = _current(
+        spark, paths["moments"], MOMENTS, KEYS, batch_id + 1, addresses, ["chain", "address"]
     )
-    days_now = _current(spark, paths["days"], DAYS, [*KEYS, "day"], batch_id + 1).join(
-        addresses.where(F.col("address").isNotNull()), ["chain", "address"], "left_semi"
+    days_now = _current(
+        spark, paths["days"], DAYS, [*KEYS, "day"], batch_id + 1,
+        addresses.where(F.col("address").isNotNull()), ["chain", "address"],
     )
     gaps = gaps_from_days(days_now, ["chain", "address"], fold=True)
     rows = _fold(moments_now).join(gaps, ["chain", "address"], "left")
