@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainsift.llm import quality_rules
+from chainsift.llm import jaccard_join, quality_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +14,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's rule measures and whether it is kept."""
     return quality_rules.quality_verdicts(_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near-copies it belongs to."""
+    return jaccard_join.similar_documents(_table(spark, folder, "documents"))

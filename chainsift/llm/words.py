@@ -16,6 +16,8 @@ import pyarrow as pa
 
 #: Bytes of text hashed at once; one longer text makes a longer slice of its own.
 SLICE_BYTES = 1 << 21
+#: Rows hashed at once, so that a row's place in its slice fits 12 bits.
+SLICE_ROWS = 1 << 12
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -108,6 +110,7 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np
     row = 0
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1)
+        end = min(end, row + SLICE_ROWS, len(column))
         yield row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
 
