@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from chainsift.llm import jaccard_join, quality_rules
+from chainsift.llm import curriculum, jaccard_join, quality_rules, secret_scan, warc_revisits
+from chainsift.session import work_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,3 +20,23 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near-copies it belongs to."""
     return jaccard_join.similar_documents(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as the written web archives hold it: stored, or referring to an equal page."""
+    path = work_path(spark, "archives")
+    warc_revisits.write_archives(_table(spark, folder, "pages"), path)
+    return warc_revisits.read_archives(spark, path)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the training mix takes from every document, and when."""
+    docs = curriculum.sized_documents(_table(spark, folder, "documents"), "doc_id", "source", "text")
+    mix = curriculum.plan_mix(docs, curriculum.alternating_schedules(docs))
+    ordered = curriculum.in_training_order(mix.withColumn("position", F.get("positions", F.lit(0))))
+    return ordered.select(F.col("key").alias("doc_id"), "size", "source_size", "target", "taken", "positions")
+
+
+def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds passwords, keys and random strings."""
+    return secret_scan.find_secrets(_table(spark, folder, "documents"))
