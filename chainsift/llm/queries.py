@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from chainsift.llm import curriculum, jaccard_join, quality_rules, secret_scan, warc_revisits
+from chainsift.llm import curriculum, jaccard_join, quality_rules, secret_scan, voronoi_knn, warc_revisits
 from chainsift.session import work_path
 
 
@@ -40,3 +40,13 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds passwords, keys and random strings."""
     return secret_scan.find_secrets(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest inner product of scaled integer components."""
+    scaled = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("double"))
+    finite = F.forall("embedding", lambda x: ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
+    vectors = _table(spark, folder, "embeddings").where(finite).select("vec_id", scaled.alias("embedding"))
+    rows = voronoi_knn.usable_vectors(vectors, "vec_id", "embedding")
+    best = voronoi_knn.top_inner_products(rows, rows.where("id % 20 = 0"))
+    return best.withColumn("score", F.col("score").cast("long"))
