@@ -2,9 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from chainsift.llm import curriculum, jaccard_join, quality_rules, secret_scan, voronoi_knn, warc_revisits
+from chainsift.llm import (
+    backoff_automaton,
+    curriculum,
+    jaccard_join,
+    quality_rules,
+    secret_scan,
+    unigram_pieces,
+    voronoi_knn,
+    warc_revisits,
+    weak_labels,
+)
 from chainsift.session import work_path
 
 
@@ -50,3 +62,23 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     rows = voronoi_knn.usable_vectors(vectors, "vec_id", "embedding")
     best = voronoi_knn.top_inner_products(rows, rows.where("id % 20 = 0"))
     return best.withColumn("score", F.col("score").cast("long"))
+
+
+def piece_model() -> unigram_pieces.PieceModel:
+    """The pieces of the public model in the folder that TOKENIZER_DIR names."""
+    return unigram_pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), ranked=True)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as ids of word pieces."""
+    return unigram_pieces.encode_documents(_table(spark, folder, "documents"), piece_model())
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a word model of the others."""
+    return backoff_automaton.score_texts(_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, as learned from heuristic labellers."""
+    return weak_labels.quality_scores(_table(spark, folder, "documents"))

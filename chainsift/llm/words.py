@@ -53,11 +53,25 @@ def _power_table(base: int, size: int) -> np.ndarray:
     return _powers[base]
 
 
-def _span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def running_sums(data: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Polynomial of the bytes before each place."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_CODES[lower][data] * _power_table(_BASE, len(data))[: len(data)], dtype=np.uint64, out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of byte spans, from the running sums over all bytes."""
     hashes = (sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(sums))[starts]
     return mix(hashes + (ends - starts).astype(np.uint64))
 
 
+def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Indices of all spans one after another."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
+
+
 def per_row(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sums of ``values`` between consecutive offsets; an empty span sums to zero."""
     total = np.zeros(len(values) + 1, dtype=np.float64 if values.dtype.kind == "f" else np.int64)
@@ -87,7 +101,7 @@ class Words:
 
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of any byte spans, such as whole lines."""
-        return _span_hashes(self.sums, starts, ends)
+        return span_hashes(self.sums, starts, ends)
 
     def count(self, wanted: np.ndarray) -> np.ndarray:
         """Per row, the bytes for which ``wanted`` (one flag per byte) holds."""
@@ -126,9 +140,8 @@ def words(column: pa.Array, lower: bool = False, limit: int = SLICE_BYTES) -> It
         starting[cuts] = inside[cuts]
         ending[cuts - 1] = inside[cuts - 1]
         starts, ends = np.flatnonzero(starting), np.flatnonzero(ending) + 1
-        sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_CODES[lower][data] * _power_table(_BASE, len(data))[: len(data)], dtype=np.uint64, out=sums[1:])
-        hashes = _span_hashes(sums, starts, ends)
+        sums = running_sums(data, lower)
+        hashes = span_hashes(sums, starts, ends)
         yield Words(first, data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets), sums)
 
 
