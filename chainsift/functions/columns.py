@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 # A plain or scientific decimal number: optional sign, digits with an
 # optional fraction, optional exponent.  Anything else (empty text, NaN,
 # hex, embedded or surrounding blanks) is not an amount.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # An EVM address: 0x followed by 40 hexadecimal digits, either case.
-ADDRESS_PATTERN = r"^0x[0-9a-fA-F]{40}$"
+ADDRESS_PATTERN = r"^0x[0-9a-fA-F]{40}\z"
 
 # Only digits, at least one.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -72,9 +72,9 @@ DEFAULT_CHAIN = "ethereum"
 # misspelling is what clients send; the correct spelling is also accepted.
 INBOUND_WORDS = ["recive", "receive"]
 
-# Warning texts: {0} is the risky counterparty, {1} the chain as named.
-INBOUND_WARNING = "Warning!!! The user address {0} send transaction in {1} space to you is at risk ."
-OUTBOUND_WARNING = "Warning!!! The user address {0} you send transaction in {1} space to is at risk."
+# Warning texts: {address} is the risky counterparty, {chain} the chain as named.
+INBOUND_WARNING = "Warning!!! The user address {address} send transaction in {chain} space to you is at risk ."
+OUTBOUND_WARNING = "Warning!!! The user address {address} you send transaction in {chain} space to is at risk."
 
 
 def route_chain(space: Column | str) -> Column:
@@ -90,16 +90,24 @@ def route_direction(transaction: Column | str) -> Column:
 
 
 def _fill(template: str, address: Column, chain: Column) -> Column:
-    # format_string prints NULL as "null"; the callers only build a
-    # message for a hit, whose address is never NULL.
-    return F.format_string(template.replace("{0}", "%1$s").replace("{1}", "%2$s"), address, chain)
-
-
-def warning_message(direction: Column | str, address: Column | str, chain: Column | str) -> Column:
+    """The template with ``{address}`` and ``{chain}`` filled in; the chain comes first, as it holds no marks."""
+    text = F.lit(template)
+    if "{chain}" in template:
+        text = F.replace(text, F.lit("{chain}"), chain)
+    return F.replace(text, F.lit("{address}"), address)
+
+
+def warning_message(
+    direction: Column | str,
+    address: Column | str,
+    chain: Column | str,
+    inbound: str = INBOUND_WARNING,
+    outbound: str = OUTBOUND_WARNING,
+) -> Column:
     """The warning text for a risky counterparty, by direction."""
     direction, address, chain = _col(direction), _col(address), _col(chain)
-    return F.when(direction == "inbound", _fill(INBOUND_WARNING, address, chain)).otherwise(
-        _fill(OUTBOUND_WARNING, address, chain)
+    return F.when(direction == "inbound", _fill(inbound, address, chain)).otherwise(
+        _fill(outbound, address, chain)
     )
 
 

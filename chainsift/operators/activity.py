@@ -28,3 +28,22 @@ def cross_chain_activity(tx: DataFrame, min_chains: int = 2) -> DataFrame:
         )
         .where(F.col("num_chains") >= min_chains)
     )
+
+
+#: Daily series of a wallet document, and the column each one fills.
+DAILY_SERIES = {
+    "dailyAllTransactions": "all_transactions",
+    "dailyNumberOfTransactions": "num_transactions",
+    "dailyTransactionAmounts": "amount",
+}
+
+
+def daily_wallet_activity(wallets: DataFrame) -> DataFrame:
+    """One row per wallet document and day that any of its daily series names."""
+    series = {name: F.from_json(field, "map<string, double>") for field, name in DAILY_SERIES.items()}
+    rows = wallets.select("_id", "chainId", "address", *[m.alias(name) for name, m in series.items()])
+    days = F.flatten(F.array_compact(F.array(*[F.map_keys(name) for name in series])))
+    # Two spellings of one day, such as 86400 and 086400, make one row.
+    named = rows.withColumn("key", F.explode(F.array_distinct(days))).where(F.col("key").rlike(r"^[0-9]+\z"))
+    values = [F.max(F.try_element_at(name, F.col("key"))).alias(name) for name in series]
+    return named.groupBy("_id", F.col("key").try_cast("bigint").alias("day"), "chainId", "address").agg(*values)

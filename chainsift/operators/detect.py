@@ -95,9 +95,9 @@ def standardize(features: DataFrame, cols: list[str] | None = None, by: list[str
     return joined.select(*keep, *out)
 
 
-def _bracket(df: DataFrame, value: str, q: float, by: list[str], accuracy: int) -> DataFrame:
+def _bracket(df: DataFrame, value: str, q: float, by: list[str], accuracy: int, width: float = 2.0) -> DataFrame:
     """Per group: non-null count n and a value range that holds the q-quantile's neighbours."""
-    delta = 2.0 / accuracy
+    delta = width / accuracy
     lo_q, hi_q = max(0.0, q - delta), min(1.0, q + delta)
     return df.groupBy(*by).agg(
         F.count(value).alias("n"),
@@ -121,26 +121,25 @@ def interpolated_quantile(
     Exact without sorting a group: an approximate sketch brackets the two
     order statistics, rows below the bracket are only counted, and the
     values inside it (about 4n / accuracy distinct values, whatever the
-    ties) are ranked.  A group whose bracket misses is redone with an
-    unbounded bracket.  Only one row per group reaches the driver.
+    ties) are ranked.  Groups whose bracket misses are redone with brackets
+    of four times the width until none does.  Only one row per group
+    reaches the driver.
     Returns (by..., n, quantile).
     """
     by = ["chain"] if by is None else by
     spark = df.sparkSession
-    bounds_df = _bracket(df, value, q, by, accuracy)
-    bounds = spark.createDataFrame(bounds_df.collect(), bounds_df.schema)
-    result = _refine(df, value, q, by, bounds)
-    rows = result.collect()
-    misses = [r for r in rows if not r["ok"]]
-    if misses:
-        # The sketch guarantees the bracket; redo any miss with no bracket.
-        wide = spark.createDataFrame(
-            [tuple(r[b] for b in by) + (r["n"], float("-inf"), float("inf")) for r in misses],
-            bounds.schema,
-        )
-        keys = wide.select(*by)
-        redo = _refine(df.join(keys, by, "left_semi"), value, q, by, wide).collect()
-        rows = [r for r in rows if r["ok"]] + redo
+    rows, rest, width = [], df, 2.0
+    while True:
+        bounds_df = _bracket(rest, value, q, by, accuracy, width)
+        bounds = spark.createDataFrame(bounds_df.collect(), bounds_df.schema)
+        result = _refine(rest, value, q, by, bounds)
+        found = result.collect()
+        rows += [r for r in found if r["ok"]]
+        misses = [tuple(r[b] for b in by) for r in found if not r["ok"]]
+        if not misses:
+            break
+        keys = spark.createDataFrame(misses, result.select(*by).schema)
+        rest, width = df.join(F.broadcast(keys), by, "left_semi"), 4 * width
     return spark.createDataFrame(rows, result.schema).select(*by, "n", "quantile")
 
 
@@ -196,7 +195,8 @@ def label_by_threshold(
         thresholds = scored.groupBy(*by).agg(
             F.percentile_approx(score, q, APPROX_ACCURACY).cast("double").alias("threshold")
         )
-    out = scored.join(thresholds, by, "left")
+    # One row per group, so the scored rows need no shuffle.
+    out = scored.join(F.broadcast(thresholds), by, "left")
     label = F.when(F.col(score) > F.col("threshold"), F.lit(-1)).otherwise(F.lit(1))
     return out.withColumn("label", label.cast("int"))
 

@@ -27,6 +27,7 @@ from __future__ import annotations
 import hashlib
 import math
 import sys
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -47,7 +48,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EULER_GAMMA = 0.5772156649
 
-# Refuse to broadcast a model larger than this many nodes.
+# Broadcast about this many nodes at once; larger models are applied in rounds.
 MAX_MODEL_NODES = 5_000_000
 
 NODE_FIELDS = [
@@ -125,7 +126,7 @@ def _pool(df: DataFrame, key: str, by: list[str], size: int, seed: int) -> DataF
     while True:
         margin = size + factor * (8.0 * math.sqrt(size) + 32.0)
         keep_below = F.least(F.lit(1.0), F.lit(margin) / F.col("__n"))
-        candidates = hashed.join(counts, by).where(F.col("__u") < keep_below)
+        candidates = hashed.join(F.broadcast(counts), by).where(F.col("__u") < keep_below)
         ranked = candidates.withColumn("__r", F.row_number().over(w))
         short = (
             ranked.groupBy(*by)
@@ -235,13 +236,20 @@ def isolation_scores(
 ) -> DataFrame:
     """Add the anomaly ``score`` of every row using its group's trees.
 
-    The node table is collected once (its size is bounded by trees and
-    depth, and checked) and broadcast; rows are scored in Arrow batches.
+    Rows are scored in Arrow batches with their group's trees from a
+    broadcast.  When there are so many groups that all trees together would
+    be too large for one, the groups are dealt over several rounds.
     """
     by = ["chain"] if by is None else by
-    n_nodes = model.count()
-    if n_nodes > MAX_MODEL_NODES:
-        raise ValueError(f"model has {n_nodes} nodes, more than {MAX_MODEL_NODES}")
+    rounds = -(-2 * model.count() // MAX_MODEL_NODES) if by else 1
+    if rounds <= 2:
+        return _score_round(df, model, cols, by, score)
+    part = F.pmod(F.xxhash64(*by), F.lit(rounds))
+    scored = [_score_round(df.where(part == i), model.where(part == i), cols, by, score) for i in range(rounds)]
+    return reduce(DataFrame.unionByName, scored)
+
+
+def _score_round(df: DataFrame, model: DataFrame, cols: list[str], by: list[str], score: str) -> DataFrame:
     packed = _pack(model.toPandas(), by)
     shared = df.sparkSession.sparkContext.broadcast(packed)
     out_schema = T.StructType(df.schema.fields + [T.StructField(score, T.DoubleType())])
@@ -252,13 +260,12 @@ def isolation_scores(
         for pdf in batches:
             scores = np.full(len(pdf), np.nan)
             if len(pdf):
-                keys = pdf[by].astype(object).where(pdf[by].notna(), None) if by else None
-                groups = keys.apply(tuple, axis=1) if by else pd.Series([()] * len(pdf))
+                groups = pdf.groupby(by, dropna=False, sort=False).indices if by else {(): np.arange(len(pdf))}
                 x = pdf[ncols].to_numpy(dtype=float)
-                for gkey in groups.unique():
-                    mask = (groups == gkey).to_numpy()
-                    trees, psi = forests.get(gkey, ([], 1))
-                    scores[mask] = path_scores(x[mask], trees, psi)
+                for gkey, rows in groups.items():
+                    gkey = gkey if isinstance(gkey, tuple) else (gkey,)
+                    trees, psi = forests.get(tuple(None if pd.isna(k) else k for k in gkey), ([], 1))
+                    scores[rows] = path_scores(x[rows], trees, psi)
             pdf[score] = scores
             yield pdf
 

@@ -15,8 +15,8 @@ pair of blocks inside one task, keeping only each row's k nearest from
 that block: tasks are bounded, but the work is quadratic in the chain
 size, as exact k-NN in 17 dimensions is.  ``approx_neighbours`` compares
 rows only within buckets of random projections (several projections, each
-bucket salted into pieces of at most ``block_size`` rows), which is linear
-in the data and suits very large chains.
+bucket cut into pieces of about ``block_size`` rows along further
+directions), which is linear in the data and suits very large chains.
 
 After the search everything is joins and aggregates over n × k neighbour
 rows.
@@ -24,7 +24,6 @@ rows.
 
 from __future__ import annotations
 
-import math
 import sys
 
 import numpy as np
@@ -99,6 +98,10 @@ def local_knn(q_ids, q_x, r_ids, r_x, k: int, chunk: int = 256):
     return np.concatenate(out_q), np.concatenate(out_r), np.concatenate(out_d)
 
 
+#: Quantiles at which a crowded block can be cut.
+CUTS = 64
+
+
 def _knn_schema(by_fields) -> T.StructType:
     return T.StructType(
         list(by_fields)
@@ -115,7 +118,7 @@ def _top_k(cands: DataFrame, by: list[str], counts: DataFrame, k: int) -> DataFr
     cands = cands.dropDuplicates([*by, "q", "o"])
     w = Window.partitionBy(*by, "q").orderBy("d", "o")
     ranked = cands.withColumn("rank", F.row_number().over(w))
-    return ranked.join(counts, by).where(F.col("rank") <= F.col("k")).drop("n")
+    return ranked.join(F.broadcast(counts), by).where(F.col("rank") <= F.col("k")).drop("n")
 
 
 def _counts(rows: DataFrame, by: list[str], k: int) -> DataFrame:
@@ -166,6 +169,19 @@ def exact_neighbours(
     return _top_k(cands, by, counts, k)
 
 
+def _cut_crowded(placed: DataFrame, by: list[str], across: str, block_size: int) -> DataFrame:
+    """Cut blocks of more than ``block_size`` rows at quantiles of the column ``across``."""
+    cuts = F.percentile_approx(across, [i / CUTS for i in range(1, CUTS)], 1000)
+    sizes = placed.groupBy(*by, "blk").agg(F.count(F.lit(1)).alias("size"), cuts.alias("cuts"))
+    # Every so many of the cuts bound a piece of about one block.
+    every = F.greatest(F.lit(1), F.floor(F.lit(CUTS * block_size) / F.col("size")))
+    wanted = F.filter("cuts", lambda cut, i: (i + 1) % every == 0)
+    crowded = sizes.where(F.col("size") > block_size).select(*by, "blk", wanted.alias("cuts"))
+    below = F.coalesce(F.size(F.filter("cuts", lambda cut: cut < F.col(across))), F.lit(0))
+    cut = placed.join(crowded, [*by, "blk"], "left")
+    return cut.withColumn("blk", F.when(F.col("cuts").isNull(), F.col("blk")).otherwise(F.xxhash64("blk", below))).drop("cuts")
+
+
 def approx_neighbours(
     df: DataFrame,
     cols: list[str],
@@ -180,9 +196,10 @@ def approx_neighbours(
     """(by..., q, o, d, rank, k): approximate k nearest neighbours.
 
     Candidates are the rows sharing a bucket of ``floor(x · u / width)`` on
-    one of ``projections`` random unit directions u; a crowded bucket
-    (many equal vectors) is split by hash into pieces of at most
-    ``block_size`` rows, so no task holds more than a block.
+    one of ``projections`` random unit directions u.  A crowded bucket is
+    cut along the next two directions, so near rows stay together; a piece
+    that is crowded even then holds many nearly equal vectors and is split
+    by hash.
     """
     rng = np.random.default_rng(seed)
     dirs = rng.normal(size=(projections, len(cols)))
@@ -193,13 +210,19 @@ def approx_neighbours(
     buckets = []
     for p in range(projections):
         proj = sum((x[i] * float(dirs[p, i]) for i in range(len(cols))), F.lit(0.0))
-        buckets.append(F.struct(F.lit(p).alias("p"), F.floor(proj / F.lit(bucket_width)).alias("b")))
+        across = [
+            sum((x[i] * float(dirs[(p + step) % projections, i]) for i in range(len(cols))), F.lit(0.0)).alias(f"a{step}")
+            for step in (1, 2)
+        ]
+        blk = F.xxhash64(F.lit(p), F.floor(proj / F.lit(bucket_width)))
+        buckets.append(F.struct(blk.alias("blk"), *across))
     placed = rows.select(*by, "__id", "x", F.inline(F.array(*buckets)))
-    sizes = placed.groupBy(*by, "p", "b").agg(F.count(F.lit(1)).alias("size"))
-    salted = placed.join(sizes, [*by, "p", "b"]).withColumn(
-        "piece", F.pmod(F.xxhash64("__id", "p"), F.greatest(F.lit(1), F.ceil(F.col("size") / F.lit(block_size))))
-    )
-    salted = salted.select(*by, F.xxhash64("p", "b", "piece").alias("blk"), "__id", "x")
+    for across in ("a1", "a2"):
+        placed = _cut_crowded(placed, by, across, block_size)
+    sizes = placed.groupBy(*by, "blk").agg(F.count(F.lit(1)).alias("size"))
+    pieces = F.greatest(F.lit(1), F.floor(F.col("size") / F.lit(2 * block_size)))
+    piece = F.pmod(F.xxhash64("__id", "blk"), pieces)
+    salted = placed.join(sizes, [*by, "blk"]).select(*by, F.xxhash64("blk", piece).alias("blk"), "__id", "x")
     pairs = (
         salted.withColumn("role", F.lit("q"))
         .unionByName(salted.withColumn("role", F.lit("r")))
@@ -246,8 +269,3 @@ def local_outlier_factor(
     else:
         nb = exact_neighbours(rows, cols, key, by, k, block_size=block_size)
     return lof_from_neighbours(nb, rows, key, by)
-
-
-def block_count(n: int, block_size: int = BLOCK_SIZE) -> int:
-    """Blocks a group of n rows is split into by the exact search."""
-    return max(1, math.ceil(n / block_size))

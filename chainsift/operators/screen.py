@@ -8,10 +8,12 @@ Spark's choice (a broadcast when the list is small, a shuffle otherwise).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsift.functions.columns import (
+    INBOUND_WARNING,
+    OUTBOUND_WARNING,
     amount,
     epoch_to_date,
     route_chain,
@@ -91,14 +93,17 @@ def _lower(c: Column, lowercase: bool) -> Column:
     return F.lower(c) if lowercase else c
 
 
-def screen_requests(requests: DataFrame, watchlist: DataFrame) -> DataFrame:
+def screen_requests(
+    requests: DataFrame, watchlist: DataFrame, inbound: str = INBOUND_WARNING, outbound: str = OUTBOUND_WARNING
+) -> DataFrame:
     """Answer each request: routed chain and direction, whether the counterparty is listed.
 
     ``chain`` is the requested space when it has its own list, else
     ethereum; ``direction`` is inbound for 'recive' / 'receive', else
     outbound.  The warning names the space as requested.  A request with a
     missing field gets only its ``error``.  The user's own address is
-    never tested.
+    never tested.  ``inbound`` and ``outbound`` are the warning templates,
+    with ``{address}`` and ``{chain}`` to fill in.
     """
     checked = validate_requests(requests)
     ok = F.col("error").isNull()
@@ -121,7 +126,7 @@ def screen_requests(requests: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
     is_risky = F.when(ok, F.coalesce(F.col("hit"), F.lit(False)))
     message = F.when(
-        is_risky, warning_message(F.col("direction"), F.col("with_user"), F.col("space"))
+        is_risky, warning_message(F.col("direction"), F.col("with_user"), F.col("space"), inbound, outbound)
     )
     return joined.select(
         "request_id",
@@ -278,3 +283,39 @@ def daily_hits(tx: DataFrame, monitored: DataFrame, watchlist: DataFrame) -> Dat
     return dated.groupBy("chain", "day", "direction").agg(
         F.count(F.lit(1)).alias("alerts"), F.count_distinct("address").alias("wallets")
     )
+
+
+def watchlist_changes(runs: DataFrame) -> DataFrame:
+    """Per chain, the addresses on exactly one of two consecutive published risk lists.
+
+    ``runs`` holds the lines of the list files of every detection run.  The
+    first line of a file is its header; a file without more is an empty list.
+    """
+    lines = runs.withColumn("chain", F.regexp_extract("list_file", r"^outliers_(.*)\.csv\z", 1)).where(
+        F.col("list_file").rlike(r"^outliers_.*\.csv\z")
+    )
+    files = lines.groupBy("chain", "run_at").agg(F.min("line_id").alias("header"))
+    order = Window.partitionBy("chain").orderBy("run_at")
+    files = (
+        files.withColumn("previous_run_at", F.lag("run_at").over(order))
+        .withColumn("next_run_at", F.lead("run_at").over(order))
+    )
+    listed = (
+        lines.join(files, ["chain", "run_at"])
+        .where((F.col("line_id") != F.col("header")) & (F.col("address") != ""))
+        .select("chain", "run_at", "previous_run_at", "next_run_at", "address")
+        .distinct()
+    )
+    # An address counts for its own list and, as an earlier entry, for the next one.
+    newer = listed.select("chain", "run_at", "previous_run_at", "address", F.lit(1).alias("side"))
+    older = listed.select(
+        "chain", F.col("next_run_at").alias("run_at"), F.col("run_at").alias("previous_run_at"), "address", F.lit(-1).alias("side")
+    )
+    both = newer.where("previous_run_at is not null").union(older.where("run_at is not null"))
+    change = F.when(F.col("side") > 0, "entered").otherwise("left")
+    return (
+        both.groupBy("chain", "run_at", "address", "previous_run_at")
+        .agg(F.sum("side").alias("side"))
+        .where("side <> 0")
+        .select("chain", "run_at", "address", "previous_run_at", change.alias("change"))
+    )

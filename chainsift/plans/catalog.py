@@ -10,6 +10,7 @@ in the session's checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,28 @@ from chainsift.operators.transactions import transaction_legs, typed_transaction
 from chainsift.plans import detection, jobs
 from chainsift.session import materialize, work_path
 from chainsift.sources import sinks
-from chainsift.sources.tables import read_source, table_path
+from chainsift.sources.tables import (
+    read_feature_file,
+    read_risk_list_files,
+    read_source,
+    read_transactions_csv,
+    table_path,
+)
+
+#: Columns of the transaction extract that the feature job is handed as CSV.
+CSV_COLUMNS = [
+    "_id",
+    "block_number",
+    "block_timestamp",
+    "from_address",
+    "gas",
+    "gas_price",
+    "hash",
+    "to_address",
+    "value",
+    "receipt_status",
+]
+
 
 def _write_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a Parquet table and continue from the written copy (even if empty)."""
@@ -56,7 +78,7 @@ def address_features_since_cutoff(spark: SparkSession, base: str) -> DataFrame:
     jobs.chained_feature_job(
         spark, table_path(base, "transactions"), os.path.join(root, "extract"), os.path.join(root, "features")
     )
-    written = sinks.read_csv(spark, os.path.join(root, "features"), schemas.FEATURE_FILE)
+    written = sinks.read_csv(spark, os.path.join(root, "features"), schemas.CHAIN_FEATURE_FILES)
     return written.select("chain", "user_address", *schemas.FEATURES)
 
 
@@ -255,7 +277,7 @@ def detect_outliers(spark: SparkSession, base: str) -> DataFrame:
     fpath, opath = os.path.join(root, "features"), os.path.join(root, "outliers")
     sinks.write_parquet(_features(spark, base), fpath, partition_by=["chain"])
     jobs.detection_job(spark, fpath, opath)
-    return sinks.read_csv(spark, opath, schemas.FEATURE_FILE).select(
+    return sinks.read_csv(spark, opath, schemas.CHAIN_FEATURE_FILES).select(
         "chain", "user_address", *schemas.FEATURES
     )
 
@@ -272,16 +294,37 @@ def outlier_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def outlier_watchlist(spark: SparkSession, base: str) -> DataFrame:
     """Detected outliers published as per-chain risk lists."""
-    rows = detection.outliers(_labelled(spark, base))
-    lists = detection.watchlist_from_outliers(rows)
-    root = work_path(spark, "outlier_watchlist")
-    table = _write_read(lists, os.path.join(root, "table"), ["chain"])
-    chains = [r["chain"] for r in table.select("chain").distinct().collect()]
-    targets = {c: os.path.join(root, "lists", f"outliers_{c}.csv") for c in chains}
-    sinks.publish_per_group(
-        table.withColumnRenamed("address", "user_address"), "chain", targets, ["user_address"]
+    lists = jobs.publish_watchlists(_labelled(spark, base), work_path(spark, "outlier_watchlist"))
+    return read_risk_list_files(spark, lists)
+
+
+def csv_feature_detection(spark: SparkSession, base: str) -> DataFrame:
+    """Outliers found from the published feature files alone."""
+    root = work_path(spark, "csv_feature_detection")
+    files = _published_features(spark, base, root)
+    outliers = os.path.join(root, "outliers")
+    jobs.file_detection_job(spark, files, outliers)
+    return sinks.read_csv(spark, outliers, schemas.CHAIN_FEATURE_FILES).select(
+        "chain", "user_address", *schemas.FEATURES
     )
-    return table.select("chain", "address")
+
+
+def csv_transaction_features(spark: SparkSession, base: str) -> DataFrame:
+    """The 17 features, computed from one transaction CSV dataset per chain."""
+    root = work_path(spark, "csv_transaction_features")
+    rows = _tx(spark, base).select("chain", *CSV_COLUMNS)
+    times = F.concat(F.col("block_timestamp").cast("string"), F.lit(".0"))
+    sinks.write_csv(rows.withColumn("block_timestamp", times), os.path.join(root, "extract"), partition_by=["chain"])
+    chains = [r["chain"] for r in rows.select("chain").distinct().collect()]
+    inputs = {c: os.path.join(root, "extract", f"chain={c}") for c in chains}
+    return jobs.csv_feature_job(spark, inputs, os.path.join(root, "features"))
+
+
+def address_features_by_token(spark: SparkSession, base: str) -> DataFrame:
+    """The 17 address features over token transfers, per token contract."""
+    transfers = read_source(spark, base, "token_transfers").withColumn("_id", F.col("transaction_hash"))
+    table = features.address_features(transfers, by=["chain", "contract_address"])
+    return _write_read(table, work_path(spark, "address_features_by_token"), ["chain"])
 
 
 def pca_projection(spark: SparkSession, base: str) -> DataFrame:
@@ -290,21 +333,19 @@ def pca_projection(spark: SparkSession, base: str) -> DataFrame:
     return detect.pca_project(z).select("chain", "user_address", "pc1", "pc2")
 
 
-def publish_feature_file(spark: SparkSession, base: str) -> DataFrame:
-    """One headered CSV file per chain, written atomically, read back."""
-    root = work_path(spark, "publish_feature_file")
+def _published_features(spark: SparkSession, base: str, root: str) -> dict[str, str]:
+    """Publish each chain's feature file below ``root``; returns chain → file."""
     table = jobs.feature_job(spark, table_path(base, "transactions"), os.path.join(root, "table"))
     chains = [r["chain"] for r in table.select("chain").distinct().collect()]
     targets = {c: os.path.join(root, "files", f"features_{c}.csv") for c in chains}
     jobs.publish_feature_files(table, targets)
-    frames = [
-        sinks.read_csv(spark, path, schemas.FEATURE_FILE).select(F.lit(c).alias("chain"), "*")
-        for c, path in targets.items()
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return targets
+
+
+def publish_feature_file(spark: SparkSession, base: str) -> DataFrame:
+    """One headered CSV file per chain, written atomically, read back."""
+    files = _published_features(spark, base, work_path(spark, "publish_feature_file"))
+    return reduce(DataFrame.unionByName, [read_feature_file(spark, path, c) for c, path in files.items()])
 
 
 # ---------------------------------------------------------------------------
@@ -428,6 +469,27 @@ def _monitored(spark: SparkSession, base: str) -> DataFrame:
     return read_source(spark, base, "monitored_wallets")
 
 
+def screen_with_published_lists(spark: SparkSession, base: str) -> DataFrame:
+    """Answers to screening requests from the risk-list files that detection has just published."""
+    lists = jobs.publish_watchlists(_labelled(spark, base), work_path(spark, "published_lists"))
+    return screen.screen_requests(
+        read_source(spark, base, "screening_requests"),
+        read_risk_list_files(spark, lists),
+        inbound="Warning!!! This transaction from {address} is risky.",
+        outbound="Warning!!! This transaction to {address} is risky.",
+    )
+
+
+def watchlist_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Addresses that entered or left each chain's risk list from one detection run to the next."""
+    return screen.watchlist_changes(spark.read.parquet(table_path(base, "watchlist_runs")))
+
+
+def daily_wallet_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Activity per wallet document and day, from the documents' nested daily series."""
+    return activity.daily_wallet_activity(read_source(spark, base, "wallets"))
+
+
 def screen_transactions(spark: SparkSession, base: str) -> DataFrame:
     """Alerts for monitored wallets dealing with listed addresses."""
     return screen.screen_transactions(_tx(spark, base), _monitored(spark, base), _watchlist(spark, base))
@@ -518,7 +580,7 @@ def detect_outliers_lof(spark: SparkSession, base: str) -> DataFrame:
     rows = flagged.select("chain", "user_address", *schemas.FEATURES)
     path = work_path(spark, "detect_outliers_lof")
     sinks.write_csv(rows, path, partition_by=["chain"])
-    return sinks.read_csv(spark, path, schemas.FEATURE_FILE).select("chain", "user_address", *schemas.FEATURES)
+    return sinks.read_csv(spark, path, schemas.CHAIN_FEATURE_FILES).select("chain", "user_address", *schemas.FEATURES)
 
 
 # ---------------------------------------------------------------------------

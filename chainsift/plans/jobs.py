@@ -7,15 +7,22 @@ the caller's session; run ``python -m chainsift.plans.jobs --help``.
 from __future__ import annotations
 
 import argparse
-import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainsift import schemas
 from chainsift.operators import extract
 from chainsift.operators.features import address_features
 from chainsift.plans import detection
+from chainsift.session import materialize
 from chainsift.sources import sinks
-from chainsift.sources.tables import read_feature_table, read_transactions
+from chainsift.sources.tables import (
+    read_feature_file,
+    read_feature_table,
+    read_transactions,
+    read_transactions_csv,
+)
 
 
 def feature_job(
@@ -77,6 +84,34 @@ def detection_job(
     return rows
 
 
+def csv_feature_job(spark: SparkSession, inputs: dict[str, str], output_path: str) -> DataFrame:
+    """Transaction CSV datasets (chain → location) → headered feature table, partitioned by chain."""
+    tx = reduce(DataFrame.unionByName, [read_transactions_csv(spark, path, chain) for chain, path in inputs.items()])
+    features = address_features(tx)
+    sinks.write_csv(features, output_path, partition_by=["chain"])
+    return sinks.read_csv(spark, output_path, schemas.CHAIN_FEATURE_FILES).select(*features.columns)
+
+
+def file_detection_job(spark: SparkSession, files: dict[str, str], output_path: str) -> DataFrame:
+    """Published feature files (chain → file) → outlier table, as ``detection_job`` writes it."""
+    frames = [read_feature_file(spark, path, chain) for chain, path in files.items()]
+    rows = detection.outliers(detection.forest_labels(reduce(DataFrame.unionByName, frames)))
+    sinks.write_csv(rows, output_path, partition_by=["chain"])
+    return rows
+
+
+def publish_watchlists(labelled: DataFrame, folder: str) -> dict[str, str]:
+    """Replace each chain's risk list ``outliers_<chain>.csv`` in ``folder``, even by an empty one.
+
+    Returns chain → file.  Screening sees a list's old or new file, never none.
+    """
+    chains = [r["chain"] for r in labelled.select("chain").distinct().collect()]
+    targets = {chain: f"{folder}/outliers_{chain}.csv" for chain in chains}
+    lists = materialize(detection.watchlist_from_outliers(detection.outliers(labelled)))
+    sinks.publish_per_group(lists.withColumnRenamed("address", "user_address"), "chain", targets, ["user_address"])
+    return targets
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Address features and outlier detection")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -94,7 +129,7 @@ def main(argv: list[str] | None = None) -> None:
         .getOrCreate()
     )
     if args.job == "features":
-        feature_job(spark, os.path.abspath(args.transactions), args.output)
+        feature_job(spark, args.transactions, args.output)
     else:
         detection_job(spark, args.features, args.output)
 

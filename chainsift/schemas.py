@@ -142,3 +142,6 @@ FEATURE_TABLE = _schema(
 
 # The feature file as handed to detection: no chain column, address first.
 FEATURE_FILE = T.StructType([f for f in FEATURE_TABLE.fields if f.name != "chain"])
+
+# Feature files in one folder per chain: the folder name adds the chain, as text.
+CHAIN_FEATURE_FILES = T.StructType([*FEATURE_FILE.fields, FEATURE_TABLE["chain"]])

@@ -16,13 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SUBDIR = "_chainsift_checkpoints"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether driver and executors are one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Uses ``spark.checkpoint.dir`` (or the folder set on the SparkContext).
-    When the session names none, a folder under the session's warehouse
-    directory is used and registered, since that location is shared
-    storage on a cluster; a machine-local temporary folder never is.
+    A local session that names none uses a folder under its warehouse
+    directory; on a cluster that may be a folder of one machine, so there
+    the setting is required.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -31,6 +36,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if conf:
         spark.sparkContext.setCheckpointDir(conf)
         return spark.sparkContext.getCheckpointDir() or conf
+    if not is_local(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     spark.sparkContext.setCheckpointDir(warehouse.rstrip("/") + "/" + CHECKPOINT_SUBDIR)
     return spark.sparkContext.getCheckpointDir()

@@ -116,19 +116,13 @@ def publish_single_csv(df: DataFrame, target: str) -> None:
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    # A rename onto an existing file fails on HDFS and object stores, so
-    # the old file is moved aside first and removed after the swap.
-    backup = None
-    if fs.exists(target_path):
-        backup = jvm.org.apache.hadoop.fs.Path(staging + ".previous")
-        if not fs.rename(target_path, backup):
-            raise RuntimeError(f"could not move {target} aside")
-    if not fs.rename(parts[0], target_path):
-        if backup is not None:
-            fs.rename(backup, target_path)
-        raise RuntimeError(f"could not publish {target}")
-    if backup is not None:
-        fs.delete(backup, False)
+    # One rename that replaces the target, so it exists at all times.
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf)
+    context.rename(fs.makeQualified(parts[0]), fs.makeQualified(target_path), options)
     fs.delete(staging_path, True)
 
 

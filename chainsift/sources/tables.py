@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chainsift import schemas
+from chainsift.sources.sinks import CSV_READ_OPTIONS
 
 
 def table_path(base: str, name: str) -> str:
@@ -42,14 +43,18 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
 def read_transactions_csv(spark: SparkSession, path: str, chain: str | None = None) -> DataFrame:
     """Transactions from headered CSV files, as a chain's transaction export.
 
-    Columns are matched by header name; amounts stay text.  When the files
-    carry no chain column, ``chain`` names it.
+    Columns are matched by header name; amounts stay text, and whole numbers
+    may carry a decimal part.  When the files carry no chain column,
+    ``chain`` names it.
     """
-    raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
+    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
     cols = []
     for field in schemas.TRANSACTIONS.fields:
         if field.name in raw.columns:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+            value = F.col(field.name).try_cast(field.dataType)
+            if isinstance(field.dataType, (T.LongType, T.IntegerType)):
+                value = F.coalesce(value, F.col(field.name).try_cast("double").try_cast(field.dataType))
+            cols.append(value.alias(field.name))
         elif field.name == "chain" and chain is not None:
             cols.append(F.lit(chain).alias("chain"))
         else:
@@ -98,12 +103,13 @@ def read_jdbc_table(
 
 
 def read_feature_file(spark: SparkSession, path: str, chain: str | None = None) -> DataFrame:
-    """Read a headered feature CSV (address first, 17 features) with declared types.
+    """Read a headered feature CSV (address and 17 features, in any order) with declared types.
 
     An empty address field reads back as NULL, the address of contract
     creations.  ``chain`` adds the chain column when the file has none.
     """
-    df = spark.read.schema(schemas.FEATURE_FILE).option("header", True).csv(path)
+    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    df = raw.select(*[F.col(f.name).cast(f.dataType) for f in schemas.FEATURE_FILE.fields])
     if chain is not None:
         df = df.select(F.lit(chain).alias("chain"), *df.columns)
     return df
@@ -121,7 +127,7 @@ def read_risk_list_files(spark: SparkSession, paths: dict[str, str]) -> DataFram
     """
     frames = []
     for chain, path in paths.items():
-        df = spark.read.option("header", True).csv(path)
+        df = spark.read.options(**CSV_READ_OPTIONS).csv(path)
         first = df.columns[0]
         frames.append(df.select(F.lit(chain).alias("chain"), F.col(first).alias("address")))
     out = frames[0]
