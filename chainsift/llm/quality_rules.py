@@ -236,7 +236,9 @@ def quality_verdicts(docs: DataFrame, key: str = "doc_id", lang: str = "lang", t
 
 def _judge(measured: DataFrame, quartiles: DataFrame) -> DataFrame:
     """Add ``kept``.  The band is wider for short texts, whose perplexity varies more."""
-    range_ = (F.col("_third") - F.col("_first")) * F.sqrt(1 + SHORT_TEXT_CHARS / F.col("word_chars"))
+    range_ = (F.col("_third") - F.col("_first")) * F.sqrt(
+        1 + SHORT_TEXT_CHARS / F.greatest("word_chars", F.lit(1))
+    )
     inside = F.col("log_perplexity").between(
         F.col("_first") - BAND_BELOW * range_, F.col("_third") + BAND_ABOVE * range_
     )
