@@ -80,29 +80,33 @@ class CharacterModel:
     @cached_property
     def table(self) -> np.ndarray:
         """log10 probability of the last class given the three before, for every code."""
-        counts = np.zeros(CLASSES**ORDER, dtype=np.float64)
+        counts = np.zeros(CLASSES**ORDER, dtype=np.float32)
         counts[self.codes] = self.counts
         levels = []
-        for order in range(ORDER, 0, -1):
-            levels.append(counts)
+        for _ in range(ORDER):
+            levels.append(counts.reshape(-1, CLASSES))
             # The next lower order counts in how many ways each sequence is preceded.
-            counts = (counts.reshape(CLASSES, -1) > 0).sum(axis=0).astype(np.float64)
-        lower = np.full(1, 1.0 / CLASSES)
+            counts = (counts.reshape(CLASSES, -1) > 0).sum(axis=0).astype(np.float32)
+        lower = np.full((1, CLASSES), 1 / CLASSES, dtype=np.float32)
         for counts in reversed(levels):
-            counts = counts.reshape(-1, CLASSES)
             discounts = _discounts(counts)
-            total = counts.sum(axis=1, keepdims=True)
-            freed = sum(
-                discounts[k] * ((counts == k) if k < 3 else (counts >= 3)).sum(axis=1, keepdims=True) for k in (1, 2, 3)
-            )
-            kept = np.maximum(counts - discounts[np.minimum(counts, 3).astype(np.int8)], 0)
-            with np.errstate(invalid="ignore", divide="ignore"):
-                share = np.where(total > 0, freed / total, 1.0)
-                own = np.where(total > 0, kept / total, 0.0)
-            lower_rows = np.broadcast_to(lower, (1, CLASSES)) if lower.size == 1 else lower.reshape(-1, CLASSES)
-            repeat = len(counts) // len(lower_rows)
-            lower = (own + share * np.tile(lower_rows, (repeat, 1))).reshape(-1)
-        return np.log10(lower).astype(np.float32)
+            result = np.empty_like(counts)
+            # A few contexts at a time keep the worker's memory small.
+            for start in range(0, len(counts), CLASSES**2):
+                part = slice(start, start + CLASSES**2)
+                below = lower[np.arange(len(counts))[part] % len(lower)]
+                result[part] = _interpolated(counts[part].astype(np.float64), discounts, below)
+            lower = result
+        return np.log10(lower, out=lower).ravel()
+
+
+def _interpolated(counts: np.ndarray, discounts: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Probabilities per context (row): discounted shares, and what is freed spread as ``lower``."""
+    taken = np.minimum(discounts[np.minimum(counts, 3).astype(np.int8)], counts)
+    total = counts.sum(axis=1, keepdims=True)
+    seen = np.maximum(total, 1)
+    share = np.where(total > 0, taken.sum(axis=1, keepdims=True) / seen, 1.0)
+    return (counts - taken) / seen + share * lower
 
 
 def _discounts(counts: np.ndarray) -> np.ndarray:
