@@ -97,7 +97,12 @@ class CharacterModel:
                 below = lower[np.arange(len(counts))[part] % len(lower)]
                 result[part] = _interpolated(counts[part].astype(np.float64), discounts, below)
             lower = result
-        return np.log10(lower, out=lower).ravel()
+        table = np.log10(lower, out=lower).ravel()
+        # Multiples of 2**-20 add up exactly, however the texts are dealt into batches.
+        table *= 1 << 20
+        np.rint(table, out=table)
+        table /= 1 << 20
+        return table
 
 
 def _interpolated(counts: np.ndarray, discounts: np.ndarray, lower: np.ndarray) -> np.ndarray:
@@ -216,12 +221,15 @@ def measure(docs: DataFrame, model, keys: list[str], text: str = "text") -> Data
 
 
 def perplexity_quartiles(docs: DataFrame, model, lang: str = "lang", text: str = "text") -> DataFrame:
-    """Per language, the quartiles of the log-perplexity of documents that pass the other rules."""
+    """Per language, the quartiles of the log-perplexity of documents that pass the other rules.
+
+    They are exact over values of four decimals, so reruns give the same bands.
+    """
     measured = measure(docs.select(F.col(lang).alias("_lang"), F.col(text).alias("_body")), model, ["_lang"], "_body")
-    quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75], 10000)
+    counted = measured.where(~F.col("base_failed")).groupBy("_lang", F.round("log_perplexity", 4).alias("value")).count()
+    quartiles = F.percentile("value", [0.25, 0.75], F.col("count"))
     return (
-        measured.where(~F.col("base_failed"))
-        .groupBy("_lang")
+        counted.groupBy("_lang")
         .agg(quartiles.alias("q"))
         .select("_lang", F.col("q")[0].alias("_first"), F.col("q")[1].alias("_third"))
     )
