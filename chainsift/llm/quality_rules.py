@@ -90,13 +90,12 @@ class CharacterModel:
         lower = np.full((1, CLASSES), 1 / CLASSES, dtype=np.float32)
         for counts in reversed(levels):
             discounts = _discounts(counts)
-            result = np.empty_like(counts)
-            # A few contexts at a time keep the worker's memory small.
+            # Replacing the counts a few contexts at a time keeps the worker's memory small.
             for start in range(0, len(counts), CLASSES**2):
                 part = slice(start, start + CLASSES**2)
                 below = lower[np.arange(len(counts))[part] % len(lower)]
-                result[part] = _interpolated(counts[part].astype(np.float64), discounts, below)
-            lower = result
+                counts[part] = _interpolated(counts[part].astype(np.float64), discounts, below)
+            lower = counts
         table = np.log10(lower, out=lower).ravel()
         # Multiples of 2**-20 add up exactly, however the texts are dealt into batches.
         table *= 1 << 20

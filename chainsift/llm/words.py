@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text hashed at once; one longer text makes a longer slice of its own.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 #: Rows hashed at once, so that a row's place in its slice fits 12 bits.
 SLICE_ROWS = 1 << 12
 
