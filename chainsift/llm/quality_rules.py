@@ -1,11 +1,12 @@
-"""Quality rules: repetition and length rules, then a character n-gram perplexity band per language.
+"""Quality rules: repetition and length rules, then perplexity bands per language.
 
-The language model is an interpolated modified Kneser-Ney model over four
-characters.  Characters are read as 64 classes (lower-case letters one by
-one, all capitals together, digits together, and so on), so the model has at
-most 64**4 entries whatever the corpus holds; Spark counts them over every
-text.  It is stored as sorted code arrays and expanded to a table in each
-Python worker.
+One band is over whole words, whose counts are kept per language and grow with
+the corpus.  The other is over characters: an interpolated modified Kneser-Ney
+model over four of them, for all languages.  Characters are read as 64 classes
+(lower-case letters one by one, all capitals together, digits together, and so
+on), so that model has at most 64**4 entries whatever the corpus holds; Spark
+counts them over every text.  It is stored as sorted code arrays and expanded
+to a table in each Python worker.
 
 Nulls count as empty texts; an empty text has no words and fails the length
 rule.  A null language is a language of its own.
@@ -19,9 +20,11 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
+from chainsift.llm.word_costs import word_costs
 from chainsift.llm.words import Words, mix, per_row, sequence_hashes, slices, words
+from chainsift.session import materialize
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -30,6 +33,9 @@ REPEAT_WINDOW = 8
 BAND_BELOW, BAND_ABOVE = 6.0, 4.0
 #: Length at which a text's band is wider by the square root of two.
 SHORT_TEXT_CHARS = 500
+#: How far the band of word perplexity reaches above its upper quartile.  It has no lower end: common words are no fault.
+WORD_BAND_ABOVE = 3.5
+SHORT_TEXT_WORDS = 50
 
 CLASSES = 64
 ORDER = 4
@@ -219,19 +225,55 @@ def measure(docs: DataFrame, model, keys: list[str], text: str = "text") -> Data
     return docs.select(*keys, F.col(text).alias("_text")).mapInArrow(run, f"{schema}, {MEASURES}")
 
 
-def perplexity_quartiles(docs: DataFrame, model, lang: str = "lang", text: str = "text") -> DataFrame:
-    """Per language, the quartiles of the log-perplexity of documents that pass the other rules.
+def _texts(docs: DataFrame, lang: str, text: str) -> DataFrame:
+    """A hash of language and text, a hash of the language, and the text of every row."""
+    return docs.select(_text_id(lang, text).alias("id"), F.xxhash64(lang).alias("lang"), F.col(text).alias("text"))
 
-    They are exact over values of four decimals, so reruns give the same bands.
+
+def _text_id(lang: str, text: str) -> Column:
+    return F.xxhash64(F.col(lang), F.coalesce(F.col(text), F.lit("")))
+
+
+def _with_band(scores: DataFrame, value: str, reach: float, wider: Column) -> tuple[DataFrame, Column, Column]:
+    """``scores`` with the quartiles of ``value`` per language, and the band's unit and upper end.
+
+    The quartiles are exact over values of four decimals, so reruns give the same bands.
+    """
+    counted = scores.where(F.col(value).isNotNull()).groupBy("lang", value).count()
+    quartiles = counted.groupBy("lang").agg(F.percentile(value, [0.25, 0.75], F.col("count")).alias(f"{value}_q"))
+    first, third = (F.col(f"{value}_q")[i] for i in (0, 1))
+    unit = (third - first) * wider
+    return scores.join(F.broadcast(quartiles), "lang", "left"), unit, third + reach * unit
+
+
+def text_scores(docs: DataFrame, model, lang: str = "lang", text: str = "text") -> DataFrame:
+    """Per distinct text that passes the other rules: its word perplexity, and whether it lies in both bands.
+
+    Copies count once for the bands, however many there are.
     """
-    measured = measure(docs.select(F.col(lang).alias("_lang"), F.col(text).alias("_body")), model, ["_lang"], "_body")
-    counted = measured.where(~F.col("base_failed")).groupBy("_lang", F.round("log_perplexity", 4).alias("value")).count()
-    quartiles = F.percentile("value", [0.25, 0.75], F.col("count"))
-    return (
-        counted.groupBy("_lang")
-        .agg(quartiles.alias("q"))
-        .select("_lang", F.col("q")[0].alias("_first"), F.col("q")[1].alias("_third"))
+    texts = _texts(docs, lang, text)
+    costs = materialize(word_costs(texts))
+    sizes = costs.groupBy("lang").agg(F.log10(F.sum("n")).alias("size"))
+    of_words = costs.groupBy("id").agg(F.max("lang").alias("lang"), F.max("n").alias("n"), F.max("cost").alias("cost"))
+    measured = measure(texts, model, ["id"]).where(~F.col("base_failed")).groupBy("id")
+    measured = measured.agg(
+        F.round(F.max("log_perplexity"), 4).alias("characters"),
+        F.max("word_chars").alias("size_chars"),
+    )
+    per_word = F.when(F.col("n") > 0, F.round(F.col("cost") / F.col("n") + F.col("size"), 4))
+    scores = materialize(
+        measured.join(of_words, "id").join(F.broadcast(sizes), "lang").withColumn("words", per_word).drop("cost", "size")
     )
+    # Short texts vary more.
+    wider = F.sqrt(1 + SHORT_TEXT_CHARS / F.greatest("size_chars", F.lit(1)))
+    scores, unit, highest = _with_band(scores, "characters", BAND_ABOVE, wider)
+    lowest = F.col("characters_q")[0] - BAND_BELOW * unit
+    usual = (F.col("characters") <= highest) & (F.col("characters") >= lowest)
+    wider = F.sqrt(1 + SHORT_TEXT_WORDS / F.greatest("n", F.lit(1)))
+    scores, _, highest = _with_band(scores, "words", WORD_BAND_ABOVE, wider)
+    usual &= F.coalesce(F.col("words") <= highest, F.lit(True))
+    word_perplexity = F.col("words").alias("log_word_perplexity")
+    return materialize(scores.select(F.col("id").alias("_id"), word_perplexity, usual.alias("_usual")))
 
 
 def quality_verdicts(docs: DataFrame, key: str = "doc_id", lang: str = "lang", text: str = "text") -> DataFrame:
@@ -240,30 +282,17 @@ def quality_verdicts(docs: DataFrame, key: str = "doc_id", lang: str = "lang", t
     Every row gets a verdict, repeated keys included.
     """
     model = docs.sparkSession.sparkContext.broadcast(fit_character_model(docs, text))
-    quartiles = perplexity_quartiles(docs, model, lang, text)
-    narrow = docs.select(F.col(key), F.col(lang).alias("_lang_of"), F.col(text).alias("_body"))
-    return _judge(measure(narrow, model, [key, "_lang_of"], "_body"), quartiles).drop("_lang_of")
-
-
-def _judge(measured: DataFrame, quartiles: DataFrame) -> DataFrame:
-    """Add ``kept``.  The band is wider for short texts, whose perplexity varies more."""
-    range_ = (F.col("_third") - F.col("_first")) * F.sqrt(
-        1 + SHORT_TEXT_CHARS / F.greatest("word_chars", F.lit(1))
-    )
-    inside = F.col("log_perplexity").between(
-        F.col("_first") - BAND_BELOW * range_, F.col("_third") + BAND_ABOVE * range_
-    )
-    joined = measured.join(quartiles, F.col("_lang_of").eqNullSafe(F.col("_lang")), "left")
-    return joined.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False))).drop(
-        "_lang", "_first", "_third"
-    )
+    scores = text_scores(docs, model, lang, text)
+    narrow = docs.select(F.col(key), _text_id(lang, text).alias("_id"), F.col(text).alias("_body"))
+    judged = measure(narrow, model, [key, "_id"], "_body").join(scores, "_id", "left")
+    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce("_usual", F.lit(False))).drop("_id", "_usual")
 
 
 def keep_good_documents(docs: DataFrame, lang: str = "lang", text: str = "text") -> DataFrame:
     """The rows that pass every rule, with exactly the columns they came with."""
     model = docs.sparkSession.sparkContext.broadcast(fit_character_model(docs, text))
-    quartiles = perplexity_quartiles(docs, model, lang, text)
+    unusual = text_scores(docs, model, lang, text).where(~F.col("_usual")).select("_id")
     row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("_row")
-    packed = docs.select(row, F.col(lang).alias("_lang_of"), F.col(text).alias("_body"))
-    judged = _judge(measure(packed, model, ["_row", "_lang_of"], "_body"), quartiles)
-    return judged.where("kept").select("_row.*")
+    packed = docs.select(row, _text_id(lang, text).alias("_id"), F.col(text).alias("_body"))
+    good = measure(packed, model, ["_row", "_id"], "_body").where(~F.col("base_failed"))
+    return good.join(unusual, "_id", "left_anti").select("_row.*")
