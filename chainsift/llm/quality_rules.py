@@ -36,6 +36,8 @@ SHORT_TEXT_CHARS = 500
 #: How far the band of word perplexity reaches above its upper quartile.  It has no lower end: common words are no fault.
 WORD_BAND_ABOVE = 3.5
 SHORT_TEXT_WORDS = 50
+#: Least interquartile ranges, for languages with few texts or many near-copies.
+LEAST_RANGE, LEAST_WORD_RANGE = 0.01, 0.1
 
 CLASSES = 64
 ORDER = 4
@@ -234,7 +236,9 @@ def _text_id(lang: str, text: str) -> Column:
     return F.xxhash64(F.col(lang), F.coalesce(F.col(text), F.lit("")))
 
 
-def _with_band(scores: DataFrame, value: str, reach: float, wider: Column) -> tuple[DataFrame, Column, Column]:
+def _with_band(
+    scores: DataFrame, value: str, least: float, reach: float, wider: Column
+) -> tuple[DataFrame, Column, Column]:
     """``scores`` with the quartiles of ``value`` per language, and the band's unit and upper end.
 
     The quartiles are exact over values of four decimals, so reruns give the same bands.
@@ -242,7 +246,7 @@ def _with_band(scores: DataFrame, value: str, reach: float, wider: Column) -> tu
     counted = scores.where(F.col(value).isNotNull()).groupBy("lang", value).count()
     quartiles = counted.groupBy("lang").agg(F.percentile(value, [0.25, 0.75], F.col("count")).alias(f"{value}_q"))
     first, third = (F.col(f"{value}_q")[i] for i in (0, 1))
-    unit = (third - first) * wider
+    unit = F.greatest(third - first, F.lit(least)) * wider
     return scores.join(F.broadcast(quartiles), "lang", "left"), unit, third + reach * unit
 
 
@@ -259,6 +263,7 @@ def text_scores(docs: DataFrame, model, lang: str = "lang", text: str = "text")
     measured = measured.agg(
         F.round(F.max("log_perplexity"), 4).alias("characters"),
         F.max("word_chars").alias("size_chars"),
+        F.count("*").alias("copies"),
     )
     per_word = F.when(F.col("n") > 0, F.round(F.col("cost") / F.col("n") + F.col("size"), 4))
     scores = materialize(
@@ -266,11 +271,12 @@ def text_scores(docs: DataFrame, model, lang: str = "lang", text: str = "text")
     )
     # Short texts vary more.
     wider = F.sqrt(1 + SHORT_TEXT_CHARS / F.greatest("size_chars", F.lit(1)))
-    scores, unit, highest = _with_band(scores, "characters", BAND_ABOVE, wider)
+    scores, unit, highest = _with_band(scores, "characters", LEAST_RANGE, BAND_ABOVE, wider)
+    # The model knows a repeated text by heart, so a low perplexity says nothing about it.
     lowest = F.col("characters_q")[0] - BAND_BELOW * unit
-    usual = (F.col("characters") <= highest) & (F.col("characters") >= lowest)
+    usual = (F.col("characters") <= highest) & ((F.col("characters") >= lowest) | (F.col("copies") > 1))
     wider = F.sqrt(1 + SHORT_TEXT_WORDS / F.greatest("n", F.lit(1)))
-    scores, _, highest = _with_band(scores, "words", WORD_BAND_ABOVE, wider)
+    scores, _, highest = _with_band(scores, "words", LEAST_WORD_RANGE, WORD_BAND_ABOVE, wider)
     usual &= F.coalesce(F.col("words") <= highest, F.lit(True))
     word_perplexity = F.col("words").alias("log_word_perplexity")
     return materialize(scores.select(F.col("id").alias("_id"), word_perplexity, usual.alias("_usual")))
