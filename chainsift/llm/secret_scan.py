@@ -4,10 +4,11 @@ The patterns find assignments to password-like names, access keys and long
 hexadecimal runs.  Every other long string of key characters is tested against
 its inferred encoding: its symbols must be spread as evenly as random ones
 (chi-squared), without too many or few runs and without serial correlation.
-What is left counts as a secret only if ordinary text would rarely change
-between digits, capitals and small letters as often; that chance falls with the
-length of the string, and the false-discovery rate over all strings of a text
-is held at ``FALSE_DISCOVERIES``.
+What is left counts as a secret only if ordinary text would rarely look so much
+like a random string of that encoding.  That chance is bounded by the string's
+likelihood as text over its likelihood as random characters, so it depends on
+length and encoding; the false-discovery rate over all strings of a text is held
+at ``FALSE_DISCOVERIES``.
 
 A null text counts as an empty one.  Positions are code points, ends exclusive.
 """
@@ -35,7 +36,10 @@ _STRING = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 ENCODINGS = {
     "hexadecimal": "0123456789abcdef",
     "capital hexadecimal": "0123456789ABCDEF",
+    "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "small base32": "abcdefghijklmnopqrstuvwxyz234567",
     "capitals and digits": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "small letters and digits": "0123456789abcdefghijklmnopqrstuvwxyz",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "base64url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
@@ -43,6 +47,10 @@ ENCODINGS = {
 REJECTED = 0.001
 #: How often neighbouring characters of ordinary text change between digits, capitals and small letters.
 ORDINARY_CHANGES = 0.1
+#: Rounded shares of the letters a to z in European languages, in thousandths; rare letters count generously.
+_LETTERS = (80, 14, 30, 42, 140, 15, 17, 35, 72, 5, 9, 46, 26, 74, 64, 24, 8, 66, 68, 72, 38, 13, 12, 5, 10, 8)
+_LOG_SHARE = {c: math.log(n / sum(_LETTERS)) for c, n in zip("abcdefghijklmnopqrstuvwxyz", _LETTERS, strict=True)}
+_LOG_SHARE |= {c.upper(): x for c, x in _LOG_SHARE.items()} | dict.fromkeys("0123456789", math.log(0.1))
 FALSE_DISCOVERIES = 1e-4
 
 
@@ -50,10 +58,15 @@ def _two_sided(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
 
+def _alphabet(string: str) -> str | None:
+    """The first alphabet that holds every character."""
+    return next((x for x in ENCODINGS.values() if set(string) <= set(x)), None)
+
+
 def looks_random(string: str) -> bool:
     """Whether no test rejects that the string's symbols are random in its inferred encoding."""
     string = string.rstrip("=")
-    alphabet = next((x for x in ENCODINGS.values() if set(string) <= set(x)), None)
+    alphabet = _alphabet(string)
     if alphabet is None:
         return False
     values = np.array([alphabet.index(c) for c in string], dtype=np.float64)
@@ -78,18 +91,24 @@ def looks_random(string: str) -> bool:
 
 
 def chance_as_text(string: str) -> float:
-    """Chance that ordinary text of this length changes between character kinds at least as often."""
-    kinds = [0 if c.isdigit() else 1 if c.isupper() else 2 for c in string if c.isalnum()]
-    pairs = len(kinds) - 1
-    changes = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False))
-    if changes <= ORDINARY_CHANGES * pairs:
+    """Bound on the chance that ordinary text looks at least as random in the string's inferred encoding.
+
+    By Markov's inequality, text is x times likelier as random characters with a chance of at most 1 / x.
+    """
+    string = string.rstrip("=")
+    alphabet = _alphabet(string)
+    if alphabet is None:
         return 1.0
-    # Chernoff's bound on the binomial tail.
-    share = changes / pairs
-    distance = share * math.log(share / ORDINARY_CHANGES)
-    if share < 1:
-        distance += (1 - share) * math.log((1 - share) / (1 - ORDINARY_CHANGES))
-    return math.exp(-pairs * distance)
+    ratio, before = 0.0, None
+    for c in string:
+        if c not in _LOG_SHARE:  # marks join words as well as they encode bits
+            before = None
+            continue
+        kind = 0 if c.isdigit() else 1 if c.isupper() else 2
+        share = 1 / 3 if before is None else 1 - ORDINARY_CHANGES if kind == before else ORDINARY_CHANGES / 2
+        ratio -= math.log(len(alphabet)) + math.log(share) + _LOG_SHARE[c]
+        before = kind
+    return math.exp(min(-ratio, 0.0))
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
