@@ -11,32 +11,31 @@ mw AS (
     WHERE recipient_id IS NOT NULL AND address IS NOT NULL
 ),
 legs AS (
-    SELECT chain, hash, block_timestamp, value, 'outbound' AS direction, from_address AS address, to_address AS counterparty FROM transactions
+    SELECT chain, hash, item_timestamp, _id, 'outbound' AS direction, from_address AS address, to_address AS counterparty FROM transactions
     UNION ALL
-    SELECT chain, hash, block_timestamp, value, 'inbound', to_address, from_address FROM transactions
+    SELECT chain, hash, item_timestamp, _id, 'inbound', to_address, from_address FROM transactions
 ),
 hits AS (
-    SELECT l.chain, l.hash, l.direction, l.address, m.recipient_id, l.counterparty, l.block_timestamp, l.value
+    SELECT l.chain, l.hash, l.direction, l.address, m.recipient_id, l.counterparty, l.item_timestamp, l._id
     FROM legs l
     JOIN mw m ON l.address = m.address
     JOIN wl ON wl.chain = l.chain AND wl.address = l.counterparty
 ),
 alerts AS (
-    SELECT chain, hash, direction, address, recipient_id, min(counterparty) AS counterparty,
-           max(block_timestamp) AS block_timestamp
-    FROM hits GROUP BY chain, hash, direction, address, recipient_id
+    SELECT chain, hash, direction, address, arg_min(counterparty, (item_timestamp, _id)) AS counterparty
+    FROM hits GROUP BY chain, hash, direction, address
 ),
-per_tx AS (
-    SELECT chain, address, direction, hash, max(CASE WHEN regexp_matches(value, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(value AS DOUBLE) END) AS v
-    FROM hits GROUP BY chain, address, direction, hash
+first_copies AS (
+    SELECT chain, hash, value FROM transactions
+    QUALIFY row_number() OVER (PARTITION BY chain, hash ORDER BY item_timestamp, _id) = 1
 ),
-partners AS (
-    SELECT chain, address, count(DISTINCT counterparty) AS n FROM hits GROUP BY chain, address
+valued AS (
+    SELECT a.*, CASE WHEN regexp_matches(value, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(value AS DOUBLE) END AS v
+    FROM alerts a JOIN first_copies USING (chain, hash)
 )
-SELECT p.chain, p.address, max(x.n)::BIGINT AS listed_counterparties,
-       count(*) FILTER (WHERE direction = 'outbound')::BIGINT AS tx_out,
-       count(*) FILTER (WHERE direction = 'inbound')::BIGINT AS tx_in,
+SELECT chain, address, count(DISTINCT counterparty) AS listed_counterparties,
+       count(*) FILTER (WHERE direction = 'outbound') AS tx_out,
+       count(*) FILTER (WHERE direction = 'inbound') AS tx_in,
        coalesce(sum(v) FILTER (WHERE direction = 'outbound'), 0)::DOUBLE AS value_out,
        coalesce(sum(v) FILTER (WHERE direction = 'inbound'), 0)::DOUBLE AS value_in
-FROM per_tx p JOIN partners x ON p.chain = x.chain AND p.address = x.address
-GROUP BY p.chain, p.address
+FROM valued GROUP BY chain, address

@@ -64,35 +64,46 @@ def feature_profile(features: DataFrame, cols: list[str] | None = None, by: list
     )
 
 
-def standardize(features: DataFrame, cols: list[str] | None = None, by: list[str] | None = None) -> DataFrame:
-    """z = (x − mean) / population deviation, per group and column.
+def scaling(features: DataFrame, cols: list[str] | None = None, by: list[str] | None = None) -> DataFrame:
+    """One row per group: ``mean_<column>`` and ``deviation_<column>`` (population).
 
-    A constant column (deviation 0, or within rounding noise of 0 relative
-    to the column's magnitude) becomes 0.  Per-group statistics are one
-    row per group, joined back to the rows.
+    The deviation is NULL where the column is constant, or within rounding
+    noise of that relative to its magnitude.
     """
     cols = cols or schemas.FEATURES
     by = ["chain"] if by is None else by
     aggs = []
-    for i, c in enumerate(cols):
+    for c in cols:
         x = F.col(c).cast("double")
-        aggs += [
-            F.avg(x).alias(f"__m{i}"),
-            F.stddev_pop(x).alias(f"__s{i}"),
-            F.max(F.abs(x)).alias(f"__a{i}"),
-        ]
-    if not by:
-        features, by = features.withColumn("__all", F.lit(0)), ["__all"]
-    stats = features.groupBy(*by).agg(*aggs)
-    # One row per group: the statistics are a few numbers per chain.
-    joined = features.join(F.broadcast(stats), by, "left")
-    out = []
-    for i, c in enumerate(cols):
-        x, m, s, a = F.col(c).cast("double"), F.col(f"__m{i}"), F.col(f"__s{i}"), F.col(f"__a{i}")
-        usable = (s > 0) & (s > a * F.lit(CONSTANT_TOLERANCE))
-        out.append(F.when(usable, (x - m) / s).otherwise(F.lit(0.0)).alias(c))
-    keep = [c for c in features.columns if c not in cols and c != "__all"]
-    return joined.select(*keep, *out)
+        sd = F.stddev_pop(x)
+        varies = (sd > 0) & (sd > F.max(F.abs(x)) * F.lit(CONSTANT_TOLERANCE))
+        aggs += [F.avg(x).alias(f"mean_{c}"), F.when(varies, sd).alias(f"deviation_{c}")]
+    return features.groupBy(*by).agg(*aggs)
+
+
+def rescale(
+    features: DataFrame, statistics: DataFrame, cols: list[str] | None = None, by: list[str] | None = None
+) -> DataFrame:
+    """z = (x − mean) / deviation by the given ``scaling``; 0 where the deviation is NULL.
+
+    The statistics hold one row per group, so they are sent to every task.
+    """
+    cols = cols or schemas.FEATURES
+    by = ["chain"] if by is None else by
+    joined = features.join(F.broadcast(statistics), by, "left") if by else features.crossJoin(F.broadcast(statistics))
+    z = [
+        F.coalesce((F.col(c).cast("double") - F.col(f"mean_{c}")) / F.col(f"deviation_{c}"), F.lit(0.0)).alias(c)
+        for c in cols
+    ]
+    return joined.select(*[c for c in features.columns if c not in cols], *z)
+
+
+def standardize(features: DataFrame, cols: list[str] | None = None, by: list[str] | None = None) -> DataFrame:
+    """Rows scaled to mean 0 and population deviation 1 per group and column; constant columns become 0.
+
+    ``features`` is read twice, for the statistics and for the rows.
+    """
+    return rescale(features, scaling(features, cols, by), cols, by)
 
 
 def _bracket(df: DataFrame, value: str, q: float, by: list[str], accuracy: int, width: float = 2.0) -> DataFrame:

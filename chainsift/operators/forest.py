@@ -234,7 +234,7 @@ def isolation_scores(
     by: list[str] | None = None,
     score: str = "score",
 ) -> DataFrame:
-    """Add the anomaly ``score`` of every row using its group's trees.
+    """The anomaly ``score`` of every row by its group's trees, in place of ``cols``.
 
     Rows are scored in Arrow batches with their group's trees from a
     broadcast.  When there are so many groups that all trees together would
@@ -252,7 +252,8 @@ def isolation_scores(
 def _score_round(df: DataFrame, model: DataFrame, cols: list[str], by: list[str], score: str) -> DataFrame:
     packed = _pack(model.toPandas(), by)
     shared = df.sparkSession.sparkContext.broadcast(packed)
-    out_schema = T.StructType(df.schema.fields + [T.StructField(score, T.DoubleType())])
+    kept = [f for f in df.schema.fields if f.name not in cols]
+    out_schema = T.StructType([*kept, T.StructField(score, T.DoubleType())])
     ncols = list(cols)
 
     def apply(batches):
@@ -266,6 +267,7 @@ def _score_round(df: DataFrame, model: DataFrame, cols: list[str], by: list[str]
                     gkey = gkey if isinstance(gkey, tuple) else (gkey,)
                     trees, psi = forests.get(tuple(None if pd.isna(k) else k for k in gkey), ([], 1))
                     scores[rows] = path_scores(x[rows], trees, psi)
+            pdf = pdf.drop(columns=ncols)
             pdf[score] = scores
             yield pdf
 

@@ -20,15 +20,19 @@ from chainsift.functions.columns import (
     route_direction,
     warning_message,
 )
+from chainsift.session import materialize
 
 # The required fields of a screening request, in the order they are checked.
 REQUEST_FIELDS = ["transaction", "space", "with_user"]
 
 # Risk-list files are named outliers_<chain>.csv.
-LIST_FILE_PATTERN = r"^outliers_(.*)\.csv$"
+LIST_FILE_PATTERN = r"^outliers_(.*)\.csv\z"
 
 ALERT_KEY = ["chain", "hash", "direction", "address", "recipient_id"]
 
+# Of several copies of a transaction, the one with the smallest of these counts.
+FIRST_COPY = ["item_timestamp", "_id"]
+
 
 def build_watchlist(rows: DataFrame) -> DataFrame:
     """Risk-list file lines → one row per distinct (chain, address).
@@ -197,13 +201,12 @@ def screen_transactions(
 
     A monitored wallet is alerted when it sends to, or receives from, an
     address on the transaction chain's risk list.  Duplicate documents and
-    re-ingested copies of a transaction alert once.  With ``lowercase``
-    every address is lower-cased before matching and in the output.
+    re-ingested copies of a transaction alert once; where they disagree, the
+    copy ingested first names the counterparty.  With ``lowercase`` every
+    address is lower-cased before matching and in the output.
     """
-    hits = screen_legs(tx, monitored, watchlist, ["hash"], lowercase=lowercase)
-    # Copies of a transaction give the same key; keep one counterparty
-    # deterministically (they normally agree).
-    alerts = hits.groupBy(*ALERT_KEY).agg(F.min("counterparty").alias("counterparty"))
+    hits = screen_legs(tx, monitored, watchlist, ["hash"], FIRST_COPY, lowercase)
+    alerts = hits.groupBy(*ALERT_KEY).agg(F.min_by("counterparty", F.struct(*FIRST_COPY)).alias("counterparty"))
     return alerts.select(
         *ALERT_KEY,
         "counterparty",
@@ -244,29 +247,33 @@ def screen_token_transfers(
 def counterparty_exposure(tx: DataFrame, monitored: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Per monitored wallet and chain: listed counterparties, transactions and value each way.
 
-    Copies of a transaction count once: hits are first reduced to one row
-    per (chain, address, direction, hash) with that transaction's amount.
+    Copies of a transaction count once, with the amount of the copy that was
+    ingested first.  That copy may itself be no hit, so amounts are looked up
+    among all rows of the hashes that were hit.
     """
-    hits = screen_legs(tx, monitored, watchlist, ["hash"], extra=["value"])
-    per_tx = hits.groupBy("chain", "address", "direction", "hash").agg(
-        F.max(amount("value")).alias("v")
-    )
-    partners = hits.select("chain", "address", "counterparty").distinct()
-    totals = per_tx.groupBy("chain", "address").agg(
-        F.count_if(F.col("direction") == "outbound").alias("tx_out"),
-        F.count_if(F.col("direction") == "inbound").alias("tx_in"),
-        F.coalesce(F.sum(F.when(F.col("direction") == "outbound", F.col("v"))), F.lit(0.0)).alias(
-            "value_out"
-        ),
-        F.coalesce(F.sum(F.when(F.col("direction") == "inbound", F.col("v"))), F.lit(0.0)).alias(
-            "value_in"
-        ),
+    hits = screen_legs(tx, monitored, watchlist, ["hash"], FIRST_COPY)
+    hits = materialize(
+        hits.groupBy("chain", "hash", "address", "direction").agg(
+            F.min_by("counterparty", F.struct(*FIRST_COPY)).alias("counterparty")
+        )
     )
-    counts = partners.groupBy("chain", "address").agg(
-        F.count(F.lit(1)).alias("listed_counterparties")
+    amounts = (
+        tx.join(hits.select("chain", "hash").distinct(), ["chain", "hash"], "left_semi")
+        .groupBy("chain", "hash")
+        .agg(F.min_by("value", F.struct(*FIRST_COPY)).alias("value"))
     )
-    return counts.join(totals, ["chain", "address"]).select(
-        "chain", "address", "listed_counterparties", "tx_out", "tx_in", "value_out", "value_in"
+    outbound = F.col("direction") == "outbound"
+    v = F.coalesce(amount("value"), F.lit(0.0))
+    return (
+        hits.join(amounts, ["chain", "hash"])
+        .groupBy("chain", "address")
+        .agg(
+            F.count_distinct("counterparty").alias("listed_counterparties"),
+            F.count_if(outbound).alias("tx_out"),
+            F.count_if(~outbound).alias("tx_in"),
+            F.sum(F.when(outbound, v).otherwise(0.0)).alias("value_out"),
+            F.sum(F.when(~outbound, v).otherwise(0.0)).alias("value_in"),
+        )
     )
 
 
@@ -285,27 +292,35 @@ def daily_hits(tx: DataFrame, monitored: DataFrame, watchlist: DataFrame) -> Dat
     )
 
 
-def watchlist_changes(runs: DataFrame) -> DataFrame:
-    """Per chain, the addresses on exactly one of two consecutive published risk lists.
+def published_lists(runs: DataFrame) -> DataFrame:
+    """Every list of every detection run: (chain, run_at, previous_run_at, next_run_at, address).
 
-    ``runs`` holds the lines of the list files of every detection run.  The
-    first line of a file is its header; a file without more is an empty list.
+    ``runs`` holds the lines of the list files of every run.  The first line
+    of a file is its header.  The runs before and after are the chain's own;
+    one that published no file for the chain is skipped, and a file without
+    further lines is an empty list, which has no rows here but counts as a run.
     """
-    lines = runs.withColumn("chain", F.regexp_extract("list_file", r"^outliers_(.*)\.csv\z", 1)).where(
-        F.col("list_file").rlike(r"^outliers_.*\.csv\z")
+    lines = runs.where(F.col("list_file").rlike(LIST_FILE_PATTERN)).withColumn(
+        "chain", F.regexp_extract("list_file", LIST_FILE_PATTERN, 1)
     )
+    # One row per published file.
     files = lines.groupBy("chain", "run_at").agg(F.min("line_id").alias("header"))
     order = Window.partitionBy("chain").orderBy("run_at")
     files = (
         files.withColumn("previous_run_at", F.lag("run_at").over(order))
         .withColumn("next_run_at", F.lead("run_at").over(order))
     )
-    listed = (
+    return (
         lines.join(files, ["chain", "run_at"])
         .where((F.col("line_id") != F.col("header")) & (F.col("address") != ""))
         .select("chain", "run_at", "previous_run_at", "next_run_at", "address")
         .distinct()
     )
+
+
+def watchlist_changes(runs: DataFrame) -> DataFrame:
+    """Per chain, the addresses on exactly one of two consecutive published risk lists."""
+    listed = published_lists(runs)
     # An address counts for its own list and, as an earlier entry, for the next one.
     newer = listed.select("chain", "run_at", "previous_run_at", "address", F.lit(1).alias("side"))
     older = listed.select(
@@ -319,3 +334,48 @@ def watchlist_changes(runs: DataFrame) -> DataFrame:
         .where("side <> 0")
         .select("chain", "run_at", "address", "previous_run_at", change.alias("change"))
     )
+
+
+def late_warnings(requests: DataFrame, runs: DataFrame) -> DataFrame:
+    """Requests whose counterparty was not listed when they came, but is in a later list of the chain.
+
+    The list in force is the chain's latest one published at or before the
+    request; before the first, nobody is listed.  ``listed_at`` is the first
+    later run that lists the counterparty, which may have been listed and
+    removed before.  Requests with a missing field are left out.
+
+    Each address brings the runs that listed it as one array, no longer than
+    the number of runs, so a request meets one row however often its
+    counterparty came and went.
+    """
+    checked = validate_requests(requests).where("error is null")
+    routed = checked.select(
+        "request_id",
+        "received_at",
+        route_chain("space").alias("chain"),
+        route_direction("transaction").alias("direction"),
+        "with_user",
+        "space",
+    )
+    entry = F.struct("run_at", "next_run_at")
+    listings = published_lists(runs).groupBy("chain", F.col("address").alias("with_user")).agg(
+        F.collect_list(entry).alias("listings")
+    )
+    now = F.col("received_at")
+    in_force = F.exists("listings", lambda x: (x["run_at"] <= now) & (x["next_run_at"].isNull() | (x["next_run_at"] > now)))
+    later = F.array_min(F.transform(F.filter("listings", lambda x: x["run_at"] > now), lambda x: x["run_at"]))
+    return (
+        routed.join(listings, ["chain", "with_user"])
+        .where(~in_force)
+        .withColumn("listed_at", later)
+        .where("listed_at is not null")
+        .select(
+            "request_id",
+            "received_at",
+            "chain",
+            "direction",
+            "with_user",
+            "listed_at",
+            warning_message("direction", "with_user", "space").alias("message"),
+        )
+    )

@@ -10,25 +10,20 @@ in the session's checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsift import schemas
 from chainsift.operators import activity, detect, extract, features, forest, lof, quality, screen
+from chainsift.operators.dossier import listed_address_dossier as _dossier
+from chainsift.operators.reach import risk_distance as _risk_distance
 from chainsift.operators.transactions import transaction_addresses as _addresses
 from chainsift.operators.transactions import transaction_legs, typed_transactions as _typed
 from chainsift.plans import detection, jobs
 from chainsift.session import materialize, work_path
 from chainsift.sources import sinks
-from chainsift.sources.tables import (
-    read_feature_file,
-    read_risk_list_files,
-    read_source,
-    read_transactions_csv,
-    table_path,
-)
+from chainsift.sources.tables import read_risk_list_files, read_source, table_path
 
 #: Columns of the transaction extract that the feature job is handed as CSV.
 CSV_COLUMNS = [
@@ -45,6 +40,11 @@ CSV_COLUMNS = [
 ]
 
 
+#: Transactions ingested before this time are the first batch of incremental
+#: runs, and what the saved detection model knows.
+INCREMENT_SPLIT = "2023-12-01T00:00:00Z"
+
+
 def _write_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a Parquet table and continue from the written copy (even if empty)."""
     sinks.write_parquet(df, path, partition_by=partition_by)
@@ -221,6 +221,11 @@ def _features(spark: SparkSession, base: str) -> DataFrame:
     return features.address_features(_tx(spark, base))
 
 
+def _saved_features(spark: SparkSession, base: str) -> DataFrame:
+    """The feature table, computed once for jobs that read it more than once."""
+    return materialize(_features(spark, base))
+
+
 def feature_profile(spark: SparkSession, base: str) -> DataFrame:
     """Count, mean, deviation, min and max per chain and feature."""
     return detect.feature_profile(_features(spark, base))
@@ -228,7 +233,7 @@ def feature_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, base: str) -> DataFrame:
     """The 17 features standardized per chain."""
-    return detect.standardize(_features(spark, base))
+    return detect.standardize(_saved_features(spark, base))
 
 
 def _stand_in_scores(spark: SparkSession, base: str) -> DataFrame:
@@ -254,21 +259,20 @@ def approx_outlier_threshold(spark: SparkSession, base: str) -> DataFrame:
 
 def isolation_forest_model(spark: SparkSession, base: str) -> DataFrame:
     """Fitted isolation trees per chain, persisted as a node table."""
-    z, zcols = detection.standardized_view(_features(spark, base), ["chain"])
-    model = forest.fit_isolation_forest(materialize(z), zcols)
+    z = detect.standardize(_saved_features(spark, base))
+    model = forest.fit_isolation_forest(materialize(z), schemas.FEATURES)
     return _write_read(model, work_path(spark, "isolation_forest_model"), ["chain"])
 
 
 def isolation_forest_scores(spark: SparkSession, base: str) -> DataFrame:
     """Anomaly score of every address per chain."""
-    z, zcols = detection.standardized_view(_features(spark, base), ["chain"])
-    z = materialize(z)
-    model = materialize(forest.fit_isolation_forest(z, zcols))
-    return forest.isolation_scores(z, model, zcols).select("chain", "user_address", "score")
+    z = materialize(detect.standardize(_saved_features(spark, base)))
+    model = materialize(forest.fit_isolation_forest(z, schemas.FEATURES))
+    return forest.isolation_scores(z, model, schemas.FEATURES).select("chain", "user_address", "score")
 
 
 def _labelled(spark: SparkSession, base: str) -> DataFrame:
-    return detection.forest_labels(_features(spark, base))
+    return detection.forest_labels(_saved_features(spark, base))
 
 
 def detect_outliers(spark: SparkSession, base: str) -> DataFrame:
@@ -284,7 +288,8 @@ def detect_outliers(spark: SparkSession, base: str) -> DataFrame:
 
 def outlier_map(spark: SparkSession, base: str) -> DataFrame:
     """Two principal components and the forest label for every address."""
-    return detection.outlier_map(_labelled(spark, base))
+    table = _saved_features(spark, base)
+    return detection.outlier_map(table, detection.forest_labels(table))
 
 
 def outlier_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -302,11 +307,8 @@ def csv_feature_detection(spark: SparkSession, base: str) -> DataFrame:
     """Outliers found from the published feature files alone."""
     root = work_path(spark, "csv_feature_detection")
     files = _published_features(spark, base, root)
-    outliers = os.path.join(root, "outliers")
-    jobs.file_detection_job(spark, files, outliers)
-    return sinks.read_csv(spark, outliers, schemas.CHAIN_FEATURE_FILES).select(
-        "chain", "user_address", *schemas.FEATURES
-    )
+    found = jobs.file_detection_job(spark, files, os.path.join(root, "outliers"))
+    return jobs.read_feature_files(spark, found)
 
 
 def csv_transaction_features(spark: SparkSession, base: str) -> DataFrame:
@@ -327,9 +329,24 @@ def address_features_by_token(spark: SparkSession, base: str) -> DataFrame:
     return _write_read(table, work_path(spark, "address_features_by_token"), ["chain"])
 
 
+def detect_with_saved_model(spark: SparkSession, base: str) -> DataFrame:
+    """Score and label of every address now, by a model fitted on the transactions before ``INCREMENT_SPLIT``."""
+    tx, model = _tx(spark, base), work_path(spark, "saved_model")
+    earlier = tx.where(F.col("item_timestamp") < INCREMENT_SPLIT)
+    detection.save_model(materialize(features.address_features(earlier)), model)
+    return detection.apply_model(features.address_features(tx), model)
+
+
+def outlier_reasons(spark: SparkSession, base: str) -> DataFrame:
+    """How far each feature of each detected outlier lies from its chain's normal."""
+    table = _saved_features(spark, base)
+    flagged = detection.outliers(table, detection.forest_labels(table))
+    return detection.outlier_reasons(flagged, detect.scaling(table))
+
+
 def pca_projection(spark: SparkSession, base: str) -> DataFrame:
     """Top two principal components of the standardized features per chain."""
-    z = detect.standardize(_features(spark, base))
+    z = detect.standardize(_saved_features(spark, base))
     return detect.pca_project(z).select("chain", "user_address", "pc1", "pc2")
 
 
@@ -345,7 +362,7 @@ def _published_features(spark: SparkSession, base: str, root: str) -> dict[str,
 def publish_feature_file(spark: SparkSession, base: str) -> DataFrame:
     """One headered CSV file per chain, written atomically, read back."""
     files = _published_features(spark, base, work_path(spark, "publish_feature_file"))
-    return reduce(DataFrame.unionByName, [read_feature_file(spark, path, c) for c, path in files.items()])
+    return jobs.read_feature_files(spark, files)
 
 
 # ---------------------------------------------------------------------------
@@ -485,6 +502,23 @@ def watchlist_changes(spark: SparkSession, base: str) -> DataFrame:
     return screen.watchlist_changes(spark.read.parquet(table_path(base, "watchlist_runs")))
 
 
+def late_warnings(spark: SparkSession, base: str) -> DataFrame:
+    """Earlier screening requests whose counterparty a later detection run has listed."""
+    runs = spark.read.parquet(table_path(base, "watchlist_runs"))
+    return screen.late_warnings(read_source(spark, base, "screening_requests"), runs)
+
+
+def risk_distance(spark: SparkSession, base: str) -> DataFrame:
+    """How many transactions every address is away from a listed one."""
+    return _risk_distance(_tx(spark, base), _watchlist(spark, base))
+
+
+def listed_address_dossier(spark: SparkSession, base: str) -> DataFrame:
+    """What all extracts know about each listed address."""
+    names = ["transactions", "token_transfers", "lending_events", "wallets", "smart_contracts"]
+    return _dossier(_watchlist(spark, base), *[read_source(spark, base, name) for name in names])
+
+
 def daily_wallet_activity(spark: SparkSession, base: str) -> DataFrame:
     """Activity per wallet document and day, from the documents' nested daily series."""
     return activity.daily_wallet_activity(read_source(spark, base, "wallets"))
@@ -524,11 +558,6 @@ def daily_watchlist_hits(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Incremental maintenance
 
-# Transactions ingested before this time form the first batch of the
-# incremental run; the rest arrive as the second.
-INCREMENT_SPLIT = "2023-12-01T00:00:00Z"
-
-
 def incremental_address_features(spark: SparkSession, base: str) -> DataFrame:
     """Build the feature table from a first batch, then merge a second one.
 
@@ -551,33 +580,26 @@ def incremental_address_features(spark: SparkSession, base: str) -> DataFrame:
 # Local outlier factor
 
 
-def _lof_labels(spark: SparkSession, base: str, approximate: bool) -> DataFrame:
-    z = materialize(detect.standardize(_features(spark, base)))
+def _lof_labels(table: DataFrame, approximate: bool) -> DataFrame:
+    z = materialize(detect.standardize(table))
     scores = lof.local_outlier_factor(z, schemas.FEATURES, approximate=approximate)
     return detect.label_by_threshold(scores, "lof")
 
 
 def local_outlier_factor(spark: SparkSession, base: str) -> DataFrame:
     """LOF with 100 neighbours per chain, exact neighbour search, and 1% labels."""
-    return _lof_labels(spark, base, False).select("chain", "user_address", "lof", "label")
+    return _lof_labels(_saved_features(spark, base), False).select("chain", "user_address", "lof", "label")
 
 
 def approx_local_outlier_factor(spark: SparkSession, base: str) -> DataFrame:
     """LOF with approximate (random-projection bucket) neighbour candidates."""
-    return _lof_labels(spark, base, True).select("chain", "user_address", "lof", "label")
+    return _lof_labels(_saved_features(spark, base), True).select("chain", "user_address", "lof", "label")
 
 
 def detect_outliers_lof(spark: SparkSession, base: str) -> DataFrame:
     """The LOF detection job: flagged rows with their unscaled features, written as CSV."""
-    labels = _lof_labels(spark, base, False).where(F.col("label") == -1).select("chain", "user_address")
-    feats = _features(spark, base)
-    flagged = feats.join(labels.withColumn("__hit", F.lit(True)), ["chain", "user_address"], "left")
-    # The NULL address never joins by equality; its flag comes from a null-safe test.
-    null_hit = labels.where(F.col("user_address").isNull()).select("chain").withColumn("__null_hit", F.lit(True))
-    flagged = flagged.join(null_hit, "chain", "left").where(
-        F.col("__hit") | (F.col("user_address").isNull() & F.col("__null_hit"))
-    )
-    rows = flagged.select("chain", "user_address", *schemas.FEATURES)
+    table = _saved_features(spark, base)
+    rows = detection.outliers(table, _lof_labels(table, False))
     path = work_path(spark, "detect_outliers_lof")
     sinks.write_csv(rows, path, partition_by=["chain"])
     return sinks.read_csv(spark, path, schemas.CHAIN_FEATURE_FILES).select("chain", "user_address", *schemas.FEATURES)
@@ -597,7 +619,7 @@ def end_to_end_screening(spark: SparkSession, base: str) -> DataFrame:
     root = work_path(spark, "end_to_end_screening")
     table = jobs.feature_job(spark, table_path(base, "transactions"), os.path.join(root, "features"))
     labelled = detection.forest_labels(table)
-    lists = detection.watchlist_from_outliers(detection.outliers(labelled))
+    lists = detection.watchlist_from_outliers(labelled)
     watchlist = _write_read(lists, os.path.join(root, "lists"), ["chain"])
     alerts = screen.screen_transactions(_tx(spark, base), _monitored(spark, base), watchlist)
     return screen.with_alert_id(alerts)

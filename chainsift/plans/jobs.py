@@ -7,9 +7,10 @@ the caller's session; run ``python -m chainsift.plans.jobs --help``.
 from __future__ import annotations
 
 import argparse
-from functools import reduce
+import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from chainsift import schemas
 from chainsift.operators import extract
@@ -19,9 +20,11 @@ from chainsift.session import materialize
 from chainsift.sources import sinks
 from chainsift.sources.tables import (
     read_feature_file,
+    read_documents,
     read_feature_table,
     read_transactions,
     read_transactions_csv,
+    stack,
 )
 
 
@@ -79,25 +82,54 @@ def detection_job(
     """Feature table → outlier table (headered CSV, address first, partitioned by chain)."""
     features = read_feature_table(spark, features_path)
     labelled = detection.forest_labels(features, trees, sample_size, seed, contamination)
-    rows = detection.outliers(labelled)
+    rows = detection.outliers(features, labelled)
     sinks.write_csv(rows, output_path, partition_by=["chain"])
     return rows
 
 
 def csv_feature_job(spark: SparkSession, inputs: dict[str, str], output_path: str) -> DataFrame:
     """Transaction CSV datasets (chain → location) → headered feature table, partitioned by chain."""
-    tx = reduce(DataFrame.unionByName, [read_transactions_csv(spark, path, chain) for chain, path in inputs.items()])
-    features = address_features(tx)
+    frames = [read_transactions_csv(spark, path, chain) for chain, path in inputs.items()]
+    features = address_features(stack(spark, frames, schemas.TRANSACTIONS))
     sinks.write_csv(features, output_path, partition_by=["chain"])
     return sinks.read_csv(spark, output_path, schemas.CHAIN_FEATURE_FILES).select(*features.columns)
 
 
-def file_detection_job(spark: SparkSession, files: dict[str, str], output_path: str) -> DataFrame:
-    """Published feature files (chain → file) → outlier table, as ``detection_job`` writes it."""
+def read_feature_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """Published feature or outlier files (chain → file) as one table."""
     frames = [read_feature_file(spark, path, chain) for chain, path in files.items()]
-    rows = detection.outliers(detection.forest_labels(reduce(DataFrame.unionByName, frames)))
-    sinks.write_csv(rows, output_path, partition_by=["chain"])
-    return rows
+    return stack(spark, frames, schemas.FEATURE_TABLE)
+
+
+def file_detection_job(spark: SparkSession, files: dict[str, str], folder: str) -> dict[str, str]:
+    """Published feature files (chain → file) → one outlier file ``outliers_<chain>.csv`` each, in ``folder``.
+
+    A file holds the address, then its unscaled features; one without outliers
+    still has its header.  Each serves as the chain's risk list too.  Returns
+    chain → outlier file.
+    """
+    features = materialize(read_feature_files(spark, files))
+    rows = materialize(detection.outliers(features, detection.forest_labels(features)))
+    targets = {chain: f"{folder}/outliers_{chain}.csv" for chain in files}
+    sinks.publish_per_group(rows, "chain", targets, ["user_address", *schemas.FEATURES])
+    return targets
+
+
+def append_extract(spark: SparkSession, dump: str, output_path: str, run: str) -> None:
+    """Add a dump of transaction documents (JSON lines) to the running CSV extract at ``output_path``.
+
+    ``run`` names the dump, such as its month.  Its rows have a folder of
+    their own, which a repeated run replaces; other runs are never touched, so
+    repeating or reordering runs changes nothing.
+    """
+    rows = extract.extract_transactions(read_documents(spark, dump, schemas.TRANSACTIONS))
+    sinks.write_csv(rows, os.path.join(output_path, f"run={run}"))
+
+
+def read_extract(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all runs that ``append_extract`` added."""
+    columns = extract.TRANSACTION_COLUMNS
+    return sinks.read_csv(spark, path, T.StructType([schemas.TRANSACTIONS[c] for c in columns])).select(*columns)
 
 
 def publish_watchlists(labelled: DataFrame, folder: str) -> dict[str, str]:
@@ -107,11 +139,18 @@ def publish_watchlists(labelled: DataFrame, folder: str) -> dict[str, str]:
     """
     chains = [r["chain"] for r in labelled.select("chain").distinct().collect()]
     targets = {chain: f"{folder}/outliers_{chain}.csv" for chain in chains}
-    lists = materialize(detection.watchlist_from_outliers(detection.outliers(labelled)))
+    lists = materialize(detection.watchlist_from_outliers(labelled))
     sinks.publish_per_group(lists.withColumnRenamed("address", "user_address"), "chain", targets, ["user_address"])
     return targets
 
 
+def _named(text: str) -> tuple[str, str]:
+    name, found, location = text.partition("=")
+    if not found:
+        raise argparse.ArgumentTypeError(f"not of the form chain=location: {text}")
+    return name, location
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Address features and outlier detection")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -121,6 +160,23 @@ def main(argv: list[str] | None = None) -> None:
     d = sub.add_parser("detect", help="feature table → outlier table")
     d.add_argument("features")
     d.add_argument("output")
+    cf = sub.add_parser("csv-features", help="one transaction CSV dataset per chain → feature table")
+    cf.add_argument("output")
+    cf.add_argument("inputs", nargs="+", type=_named, metavar="chain=location")
+    cd = sub.add_parser("csv-detect", help="one feature file per chain → one outlier file per chain")
+    cd.add_argument("output")
+    cd.add_argument("inputs", nargs="+", type=_named, metavar="chain=file")
+    e = sub.add_parser("append", help="add a dump of transaction documents to the running extract")
+    e.add_argument("dump")
+    e.add_argument("output")
+    e.add_argument("run", help="name of the dump, such as its month")
+    m = sub.add_parser("fit", help="feature table → saved detection model")
+    m.add_argument("features")
+    m.add_argument("model")
+    a = sub.add_parser("apply", help="feature table and saved model → scores and labels")
+    a.add_argument("features")
+    a.add_argument("model")
+    a.add_argument("output")
     args = parser.parse_args(argv)
     spark = (
         SparkSession.builder.appName(f"chainsift-{args.job}")
@@ -130,8 +186,19 @@ def main(argv: list[str] | None = None) -> None:
     )
     if args.job == "features":
         feature_job(spark, args.transactions, args.output)
-    else:
+    elif args.job == "detect":
         detection_job(spark, args.features, args.output)
+    elif args.job == "csv-features":
+        csv_feature_job(spark, dict(args.inputs), args.output)
+    elif args.job == "csv-detect":
+        file_detection_job(spark, dict(args.inputs), args.output)
+    elif args.job == "append":
+        append_extract(spark, args.dump, args.output, args.run)
+    elif args.job == "fit":
+        detection.save_model(read_feature_table(spark, args.features), args.model)
+    else:
+        scored = detection.apply_model(read_feature_table(spark, args.features), args.model)
+        sinks.write_parquet(scored, args.output, partition_by=["chain"])
 
 
 if __name__ == "__main__":

@@ -8,6 +8,7 @@ as NULL instead of failing.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+def stack(spark: SparkSession, frames: list[DataFrame], schema: T.StructType | str) -> DataFrame:
+    """All frames as one, empty but with its columns when there are none."""
+    return reduce(DataFrame.unionByName, frames, spark.createDataFrame([], schema))
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet files with a declared schema.
 
@@ -121,7 +127,7 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_risk_list_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """Read one headered risk-list file per chain into (chain, address).
+    """Read one headered risk-list file per chain into (chain, address); without files, an empty list.
 
     The first column of each file is the address; the header is skipped.
     """
@@ -130,7 +136,5 @@ def read_risk_list_files(spark: SparkSession, paths: dict[str, str]) -> DataFram
         df = spark.read.options(**CSV_READ_OPTIONS).csv(path)
         first = df.columns[0]
         frames.append(df.select(F.lit(chain).alias("chain"), F.col(first).alias("address")))
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df)
+    out = stack(spark, frames, "chain string, address string")
     return out.where(F.col("address").isNotNull()).distinct()
