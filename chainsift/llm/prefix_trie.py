@@ -151,14 +151,14 @@ def _merged_nodes(paths: DataFrame) -> DataFrame:
     """One row per distinct prefix, from the tries of all tasks."""
     names = ["node", "parent", "depth", "chars", "n_convs", "conv_id", "text"]
     types = [pa.binary(), pa.binary(), *[pa.int64()] * 5]
-    schema = pa.schema(list(zip(names, types, strict=True)))
+    schema, limit = pa.schema(list(zip(names, types, strict=True))), TRIE_TURNS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = Trie()
         for batch in batches:
             for key, path, chars in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
                 trie.insert(key, path, chars)
-                if trie.size >= TRIE_TURNS:
+                if trie.size >= limit:
                     yield from _batches(list(trie.expand()), schema)
                     trie = Trie()
         if trie.root.children or trie.root.count:

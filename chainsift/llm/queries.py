@@ -11,6 +11,7 @@ from chainsift.llm import (
     curriculum,
     jaccard_join,
     quality_rules,
+    repeated_passages,
     secret_scan,
     unigram_pieces,
     voronoi_knn,
@@ -82,3 +83,9 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality, as learned from heuristic labellers."""
     return weak_labels.quality_scores(_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that occur earlier."""
+    found = repeated_passages.remove_repeats(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
