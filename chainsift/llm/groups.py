@@ -23,9 +23,16 @@ def unpack(data: bytes, kind: type) -> np.ndarray:
 
 
 def map_groups(
-    rows: DataFrame, keys: list[str], solve: Callable[[tuple, pa.Table], pa.Table | None], schema: str
+    rows: DataFrame,
+    keys: list[str],
+    solve: Callable[[tuple, pa.Table], pa.Table | None],
+    schema: str,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """``solve(key, rows of the key)`` for every key, streaming the groups of a partition one after another."""
+    """``solve(key, rows of the key)`` for every key, streaming the groups of a partition one after another.
+
+    The session decides the number of partitions, unless ``partitions`` does.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -48,7 +55,8 @@ def map_groups(
         if waiting:
             yield from _batches(solve(current, pa.Table.from_batches(waiting)))
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    dealt = rows.repartition(*keys) if partitions is None else rows.repartition(partitions, *keys)
+    return dealt.sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
 def _batches(table: pa.Table | None) -> list[pa.RecordBatch]:

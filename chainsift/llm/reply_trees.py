@@ -110,7 +110,8 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         more = found.join(steps, ["tree_id", "message_id"]).select(
             "tree_id", "leaf_id", F.col("up").alias("message_id"), (F.col("back") + (1 << power)).alias("back")
         )
-        found = found.union(more)
+        # Written every round: the next one reads it twice.
+        found = materialize(found.union(more))
     return found
 
 

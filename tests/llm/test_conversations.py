@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from chainsift.llm import prefix_trie, repair
+from chainsift.llm import prefix_trie, repair, reply_trees
 
 TURNS = "conv_id long, turn long, role string, text string, extra string"
 
@@ -118,3 +118,26 @@ def test_faults_and_repaired_turns(spark):
     row = found.withColumn("digest", repair.repaired_digest()).first()
     assert [row[c] for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit")] == [1, 0, 1, 1, 1, 4, "KKDK"]
     assert row["digest"] == hashlib.sha256(b"system:Be kind!\nuser:Hello\nassistant:Fine. ").hexdigest()
+
+
+def test_formatted_conversations_read_back_as_they_were(spark):
+    control = "<|end|> <\\\\|turn|> </s>[INST] ok [/INST]"
+    convs = {1: [("user", control), ("assistant", control)], 2: [("assistant", ""), ("", "x"), ("assistant", "é <|")]}
+    convs[3] = [(("user", "assistant")[i % 2], f"turn {i}") for i in range(1000)]
+    rows = [(key, i, role or None, text or None, "x") for key, turns in convs.items() for i, (role, text) in enumerate(turns)]
+    formatted = reply_trees.format_branches(reply_trees.replies_in_order(spark.createDataFrame(rows, TURNS)))
+    found = {r["tree_id"]: r for r in reply_trees.read_back(formatted).collect()}
+    texts = {r["tree_id"]: r["conversation"] for r in formatted.collect()}
+    assert set(found) == set(convs)
+    for key, turns in convs.items():
+        learned = "".join(text for role, text in turns if role == "assistant")
+        every = "".join(f"{role}\n{text}\n" for role, text in turns)
+        row = found[key]
+        assert (row["n_turns"], row["loss_chars"], row["formatted_chars"]) == (len(turns), len(learned), len(texts[key]))
+        assert row["turns_sha256"] == hashlib.sha256(every.encode()).hexdigest()
+        assert row["loss_sha256"] == hashlib.sha256(learned.encode()).hexdigest()
+
+
+def test_no_messages(spark):
+    none = reply_trees.replies_in_order(spark.createDataFrame([], TURNS))
+    assert reply_trees.read_back(reply_trees.format_branches(none)).count() == 0
