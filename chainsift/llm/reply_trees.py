@@ -91,14 +91,15 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     levels = [level]
     while len(levels) <= rounds and not level.where("up is not null").isEmpty():
         above = level.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("up2"), F.col("total").alias("t2"), F.col("n").alias("n2"))
-        level = level.join(above, ["tree_id", "up"], "left").select(
+        higher = level.where("up is not null").join(above, ["tree_id", "up"], "left").select(
             "tree_id",
             "message_id",
             F.col("up2").alias("up"),
             (F.col("total") + F.coalesce("t2", F.lit(0.0))).alias("total"),
             (F.col("n") + F.coalesce("n2", F.lit(0))).alias("n"),
         )
-        level = materialize(level)
+        # Messages that have met their root are done and stay as they are.
+        level = materialize(higher.union(level.where("up is null").select(*higher.columns)))
         levels.append(level)
     parents = levels[0].where("up is not null").select("tree_id", F.col("up").alias("message_id")).distinct()
     leaves = level.where("up is null").join(parents, ["tree_id", "message_id"], "left_anti")
