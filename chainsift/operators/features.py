@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsift import schemas
-from chainsift.functions.columns import amount, safe_divide
+from chainsift.functions.columns import amount, epoch_to_date, safe_divide
 from chainsift.operators.transactions import INBOUND, OUTBOUND, transaction_legs
 from chainsift.session import materialize
 
@@ -399,3 +399,28 @@ def inter_arrival_gaps(tx: DataFrame, by: list[str] | None = None, partitions: i
         (F.col("ts") - F.coalesce(F.col("prev"), F.col("carried"))).alias("timestamp_diff"),
     )
     return out
+
+
+def daily_counterparties(tx: DataFrame) -> DataFrame:
+    """Per (chain, user_address, direction, day), a mergeable sketch of the counterparties of that UTC day.
+
+    Sketches of different days can be merged with ``hll_union_agg``, so any
+    period is answered from this table without the transactions.  Legs without
+    a block time are left out; a NULL counterparty is none.
+    """
+    legs = transaction_legs(tx).where("ts is not null")
+    return legs.groupBy(
+        "chain", F.col("address").alias("user_address"), "direction", epoch_to_date("ts").alias("day")
+    ).agg(F.hll_sketch_agg("counterparty", F.lit(12)).alias("counterparties"))
+
+
+def recent_counterparties(daily: DataFrame, days: int) -> DataFrame:
+    """Per active day, about how many different counterparties it and the ``days`` − 1 before it had.
+
+    A group has one row per active day, however busy it is.
+    """
+    order = Window.partitionBy("chain", "user_address", "direction").orderBy(F.unix_date("day"))
+    merged = F.hll_union_agg("counterparties").over(order.rangeBetween(1 - days, 0))
+    return daily.select(
+        "chain", "user_address", "direction", "day", F.hll_sketch_estimate(merged).alias("counterparties_est")
+    )

@@ -85,19 +85,15 @@ def document_counts(tx: DataFrame) -> DataFrame:
     )
 
 
-def merge_document_counts(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch into the merge state idempotently.
+def merge_document_counts(existing: DataFrame, new: DataFrame) -> DataFrame:
+    """Merge two merge states idempotently.
 
     Per document id the larger count wins, so merging the same rows again,
     or any subset of them, changes nothing; a new document id (a
     re-ingested copy) adds its rows.
     """
-    new = document_counts(batch)
-    if existing is None:
-        return new
-    both = existing.unionByName(new)
     cols = [c for c in CANONICAL_COLUMNS if c not in ("chain", "hash", "_id")]
-    return both.groupBy("chain", "hash", "_id").agg(
+    return existing.unionByName(new).groupBy("chain", "hash", "_id").agg(
         F.max("n").alias("n"), *[F.first(c).alias(c) for c in cols]
     )
 

@@ -174,6 +174,13 @@ def address_acceleration(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def counterparties_last_30_days(spark: SparkSession, base: str) -> DataFrame:
+    """Different counterparties in the last 30 days, per address, direction and active day, from daily summaries."""
+    daily = features.daily_counterparties(_tx(spark, base))
+    stored = _write_read(daily, work_path(spark, "daily_counterparties"), ["day"])
+    return features.recent_counterparties(stored, 30)
+
+
 def inter_arrival_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Seconds since the previous leg of the same address and direction."""
     return features.inter_arrival_gaps(_tx(spark, base))
@@ -203,14 +210,10 @@ def transaction_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 
 def canonical_transactions(spark: SparkSession, base: str) -> DataFrame:
-    """One row per (chain, hash), upserted into a merge-state table."""
-    root = work_path(spark, "canonical_transactions")
-    tx = _tx(spark, base)
-    state_path = os.path.join(root, "state")
-    state = _write_read(quality.merge_document_counts(None, tx), state_path, ["chain"])
-    return quality.canonical_from_counts(state).select(
-        *quality.CANONICAL_COLUMNS, "copies"
-    )
+    """One row per (chain, hash), upserted into a lasting table."""
+    path = work_path(spark, "canonical_transactions")
+    jobs.merge_transactions(_tx(spark, base), path)
+    return jobs.read_merged_transactions(spark, path)
 
 
 # ---------------------------------------------------------------------------

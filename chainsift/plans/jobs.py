@@ -10,10 +10,11 @@ import argparse
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chainsift import schemas
-from chainsift.operators import extract
+from chainsift.operators import extract, quality
 from chainsift.operators.features import address_features
 from chainsift.plans import detection
 from chainsift.session import materialize
@@ -26,6 +27,7 @@ from chainsift.sources.tables import (
     read_transactions_csv,
     stack,
 )
+from chainsift.streaming import changelog
 
 
 def feature_job(
@@ -126,6 +128,41 @@ def append_extract(spark: SparkSession, dump: str, output_path: str, run: str) -
     sinks.write_csv(rows, os.path.join(output_path, f"run={run}"))
 
 
+#: Parts of each chain in the table that ``merge_transactions`` keeps.
+MERGE_BUCKETS = 64
+
+
+def merge_transactions(batch: DataFrame, path: str, buckets: int = MERGE_BUCKETS) -> None:
+    """Upsert transaction documents into the table keyed by (chain, hash) below ``path``.
+
+    The table is dealt into ``buckets`` per chain by hash, and only buckets
+    that the batch touches are read and replaced.  Beside it lies a count per
+    document id, so that merging the same documents again, or some of them,
+    changes nothing.  A run that fails is mended by repeating it.  Choose the
+    number of buckets once, so that one fits a few tasks.
+    """
+    spark = batch.sparkSession
+    documents = os.path.join(path, "documents")
+    bucket = F.pmod(F.xxhash64("hash"), F.lit(buckets)).cast("int").alias("bucket")
+    counts = materialize(quality.document_counts(batch))
+    if changelog.exists(spark, documents):
+        touched = counts.select("chain", bucket).distinct()  # at most chains x buckets
+        stored = spark.read.schema(T.StructType([*counts.schema, T.StructField("bucket", T.IntegerType())]))
+        before = stored.parquet(documents).join(F.broadcast(touched), ["chain", "bucket"], "left_semi")
+        # Written before the files it was read from are replaced.
+        counts = materialize(quality.merge_document_counts(before.drop("bucket"), counts))
+    for table, name in ((counts, "documents"), (quality.canonical_from_counts(counts), "transactions")):
+        writer = table.select("*", bucket).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("chain", "bucket").parquet(os.path.join(path, name))
+
+
+def read_merged_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``merge_transactions`` keeps: one row per (chain, hash) with its number of copies."""
+    fields = [schemas.TRANSACTIONS[c] for c in quality.CANONICAL_COLUMNS]
+    schema = T.StructType([*fields, T.StructField("copies", T.LongType())])
+    return spark.read.schema(schema).parquet(os.path.join(path, "transactions")).select(*schema.names)
+
+
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """The rows of all runs that ``append_extract`` added."""
     columns = extract.TRANSACTION_COLUMNS
@@ -170,6 +207,9 @@ def main(argv: list[str] | None = None) -> None:
     e.add_argument("dump")
     e.add_argument("output")
     e.add_argument("run", help="name of the dump, such as its month")
+    u = sub.add_parser("merge", help="upsert transactions (Parquet) into a table with one row per transaction")
+    u.add_argument("transactions")
+    u.add_argument("output")
     m = sub.add_parser("fit", help="feature table → saved detection model")
     m.add_argument("features")
     m.add_argument("model")
@@ -194,6 +234,8 @@ def main(argv: list[str] | None = None) -> None:
         file_detection_job(spark, dict(args.inputs), args.output)
     elif args.job == "append":
         append_extract(spark, args.dump, args.output, args.run)
+    elif args.job == "merge":
+        merge_transactions(read_transactions(spark, args.transactions), args.output)
     elif args.job == "fit":
         detection.save_model(read_feature_table(spark, args.features), args.model)
     else:

@@ -10,6 +10,7 @@ each micro-batch's output exactly-once.  ``run`` starts a query and, with
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,34 +158,44 @@ def stream_screen_requests(
     return run(writer, checkpoint, available_now)
 
 
+ALERTS = T.StructType(
+    [
+        T.StructField(name, T.LongType() if name == "recipient_id" else T.StringType())
+        for name in ["alert_id", *screen.ALERT_KEY, "counterparty", "message"]
+    ]
+)
+
+
 def stream_alerts(
     stream: DataFrame,
     monitored: DataFrame,
-    load_watchlist,
+    load_watchlist: Callable[[], DataFrame],
     outbox: str,
     checkpoint: str,
     available_now: bool = True,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Append one addressed alert per hit to an outbox as transactions arrive.
 
-    ``load_watchlist()`` is called for every micro-batch, so a risk list
-    replaced between batches applies to later arrivals.  Each alert carries
-    an id derived from its key; alerts already in the outbox (a copy of a
-    transaction arriving later, or a replayed batch) are dropped, and each
-    batch writes its own folder, so the outbox holds every alert once.
+    Two queries, both returned.  The first screens each micro-batch and writes
+    its alerts below ``checkpoint``; it calls ``load_watchlist()`` every time,
+    so a risk list replaced between batches applies to later arrivals.  The
+    second passes each alert on once: ids it has seen, from a copy of a
+    transaction or a batch that was repeated after a failure, are in its
+    streaming state, so it never reads the outbox.
     """
     spark = stream.sparkSession
+    found = os.path.join(checkpoint, "found")
+    spark.createDataFrame([], ALERTS).write.mode("append").parquet(found)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         alerts = screen.with_alert_id(screen.screen_transactions(batch, monitored, load_watchlist()))
-        if changelog.exists(spark, outbox):
-            earlier = spark.read.parquet(outbox).where(F.col(changelog.BATCH) != batch_id)
-            alerts = alerts.join(earlier.select("alert_id"), "alert_id", "left_anti")
-        changelog.write_batch(alerts, outbox, batch_id)
+        alerts.write.mode("append").parquet(found)
 
-    return run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
+    screening = run(stream.writeStream.foreachBatch(write), os.path.join(checkpoint, "screening"), available_now)
+    once = read_stream(spark, found, ALERTS).dropDuplicates(["alert_id"])
+    writer = once.writeStream.format("parquet").option("path", outbox).outputMode("append")
+    return [screening, run(writer, os.path.join(checkpoint, "outbox"), available_now)]
 
 
 def read_outbox(spark: SparkSession, outbox: str) -> DataFrame:
-    cols = ["alert_id", *screen.ALERT_KEY, "counterparty", "message"]
-    return spark.read.parquet(outbox).select(*cols)
+    return spark.read.schema(ALERTS).parquet(outbox)

@@ -179,9 +179,9 @@ def test_quarantine_reasons(spark):
 
 def test_canonical_merge_is_idempotent(spark, odd_dir):
     tx = read_source(spark, odd_dir, "transactions")
-    state = quality.merge_document_counts(None, tx)
-    again = quality.merge_document_counts(state, tx)
-    subset = quality.merge_document_counts(again, tx.where(F.col("chain") == "fantom"))
+    state = quality.document_counts(tx)
+    again = quality.merge_document_counts(state, quality.document_counts(tx))
+    subset = quality.merge_document_counts(again, quality.document_counts(tx.where(F.col("chain") == "fantom")))
     a = quality.canonical_from_counts(state).toPandas().sort_values(["chain", "hash"]).reset_index(drop=True)
     b = quality.canonical_from_counts(subset).toPandas().sort_values(["chain", "hash"]).reset_index(drop=True)
     pd.testing.assert_frame_equal(a, b)
