@@ -212,6 +212,50 @@ def label_by_threshold(
     return out.withColumn("label", label.cast("int"))
 
 
+def feature_drift(fitted: DataFrame, current: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Per chain and feature, how far the ``current`` rows' distribution is from that of the ``fitted`` ones.
+
+    ``drift`` is the largest difference, over all numbers x, between the shares
+    of rows whose feature is at most x: 0 for equal distributions, at most 1,
+    and NULL without fitted rows.  Values count to nine significant digits.
+
+    Equal values are counted first.  The distinct ones are then dealt over
+    tasks in order, and each task starts from the counts of those before it,
+    so no chain is sorted in one task.
+    """
+    cols = cols or schemas.FEATURES
+    keys = ["chain", "feature"]
+
+    def values(rows: DataFrame, fitted: int) -> DataFrame:
+        pairs = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in cols]
+        return rows.select("chain", F.inline(F.array(*pairs))).select(
+            *keys, F.format_string("%.8e", "x").cast("double").alias("x"), F.lit(fitted).alias("old"), F.lit(1 - fitted).alias("new")
+        )
+
+    counts = values(fitted, 1).union(values(current, 0)).groupBy(*keys, "x").agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    counts = materialize(counts.repartitionByRange(*keys, "x").withColumn("part", F.spark_partition_id()))
+    # One row per chain, feature and task.
+    parts = counts.groupBy(*keys, "part").agg(F.sum("old").alias("part_old"), F.sum("new").alias("part_new"))
+    whole = Window.partitionBy(*keys)
+    before = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(
+        *keys,
+        "part",
+        *[F.coalesce(F.sum(f"part_{c}").over(before), F.lit(0)).alias(f"{c}_before") for c in ("old", "new")],
+        F.sum("part_old").over(whole).alias("num_fitted"),
+        F.sum("part_new").over(whole).alias("num_current"),
+    )
+    upto = Window.partitionBy(*keys, "part").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    old, new = (
+        F.try_divide(F.col(f"{c}_before") + F.sum(c).over(upto), F.col(total))
+        for c, total in (("old", "num_fitted"), ("new", "num_current"))
+    )
+    shares = counts.join(parts, [*keys, "part"]).select(*keys, "num_fitted", "num_current", F.abs(old - new).alias("apart"))
+    return shares.where("num_current > 0").groupBy(*keys).agg(
+        F.max("num_fitted").alias("num_fitted"), F.max("num_current").alias("num_current"), F.max("apart").alias("drift")
+    )
+
+
 def _fix_sign(w: np.ndarray) -> np.ndarray:
     """Make the largest-magnitude entry positive (the first one on a tie)."""
     i = int(np.argmax(np.abs(w)))

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from chainsift import schemas
 from chainsift.operators import activity, detect, extract, features, forest, lof, quality, screen
 from chainsift.operators.dossier import listed_address_dossier as _dossier
+from chainsift.operators.holdings import token_holdings as _token_holdings
 from chainsift.operators.reach import risk_distance as _risk_distance
+from chainsift.operators.trails import trace_listed_funds as _trace_listed_funds
 from chainsift.operators.transactions import transaction_addresses as _addresses
 from chainsift.operators.transactions import transaction_legs, typed_transactions as _typed
 from chainsift.plans import detection, jobs
@@ -212,7 +214,7 @@ def transaction_quarantine(spark: SparkSession, base: str) -> DataFrame:
 def canonical_transactions(spark: SparkSession, base: str) -> DataFrame:
     """One row per (chain, hash), upserted into a lasting table."""
     path = work_path(spark, "canonical_transactions")
-    jobs.merge_transactions(_tx(spark, base), path)
+    jobs.merge_transactions(_tx(spark, base), path, buckets=8)
     return jobs.read_merged_transactions(spark, path)
 
 
@@ -340,6 +342,13 @@ def detect_with_saved_model(spark: SparkSession, base: str) -> DataFrame:
     return detection.apply_model(features.address_features(tx), model)
 
 
+def feature_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How far all addresses have moved from those that ``detect_with_saved_model`` is fitted on."""
+    tx = _tx(spark, base)
+    earlier = features.address_features(tx.where(F.col("item_timestamp") < INCREMENT_SPLIT))
+    return detect.feature_drift(earlier, features.address_features(tx))
+
+
 def outlier_reasons(spark: SparkSession, base: str) -> DataFrame:
     """How far each feature of each detected outlier lies from its chain's normal."""
     table = _saved_features(spark, base)
@@ -516,12 +525,27 @@ def risk_distance(spark: SparkSession, base: str) -> DataFrame:
     return _risk_distance(_tx(spark, base), _watchlist(spark, base))
 
 
+def trace_listed_funds(spark: SparkSession, base: str) -> DataFrame:
+    """The transfer that could first have brought money of a listed address to each other address."""
+    return _trace_listed_funds(_tx(spark, base), _watchlist(spark, base))
+
+
 def listed_address_dossier(spark: SparkSession, base: str) -> DataFrame:
     """What all extracts know about each listed address."""
     names = ["transactions", "token_transfers", "lending_events", "wallets", "smart_contracts"]
     return _dossier(_watchlist(spark, base), *[read_source(spark, base, name) for name in names])
 
 
+def backfill_risk_lists(spark: SparkSession, base: str) -> DataFrame:
+    """The risk lists that detection would have published after each past month."""
+    return jobs.backfill_risk_lists(_tx(spark, base), work_path(spark, "backfill_risk_lists"))
+
+
+def token_holdings(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each token every address holds, and what it is worth."""
+    return _token_holdings(read_source(spark, base, "token_transfers"), read_source(spark, base, "tokens"))
+
+
 def daily_wallet_activity(spark: SparkSession, base: str) -> DataFrame:
     """Activity per wallet document and day, from the documents' nested daily series."""
     return activity.daily_wallet_activity(read_source(spark, base, "wallets"))

@@ -23,6 +23,7 @@ from chainsift.sources.tables import (
     read_feature_file,
     read_documents,
     read_feature_table,
+    read_risk_list_files,
     read_transactions,
     read_transactions_csv,
     stack,
@@ -138,8 +139,8 @@ def merge_transactions(batch: DataFrame, path: str, buckets: int = MERGE_BUCKETS
     The table is dealt into ``buckets`` per chain by hash, and only buckets
     that the batch touches are read and replaced.  Beside it lies a count per
     document id, so that merging the same documents again, or some of them,
-    changes nothing.  A run that fails is mended by repeating it.  Choose the
-    number of buckets once, so that one fits a few tasks.
+    changes nothing.  A run that fails is mended by repeating it.  One task
+    writes each bucket: choose their number once, for about a GB each.
     """
     spark = batch.sparkSession
     documents = os.path.join(path, "documents")
@@ -152,7 +153,8 @@ def merge_transactions(batch: DataFrame, path: str, buckets: int = MERGE_BUCKETS
         # Written before the files it was read from are replaced.
         counts = materialize(quality.merge_document_counts(before.drop("bucket"), counts))
     for table, name in ((counts, "documents"), (quality.canonical_from_counts(counts), "transactions")):
-        writer = table.select("*", bucket).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        dealt = table.select("*", bucket).repartition("chain", "bucket")
+        writer = dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("chain", "bucket").parquet(os.path.join(path, name))
 
 
@@ -181,6 +183,25 @@ def publish_watchlists(labelled: DataFrame, folder: str) -> dict[str, str]:
     return targets
 
 
+def backfill_risk_lists(tx: DataFrame, folder: str) -> DataFrame:
+    """(run_at, chain, address): the risk lists that a detection run after each past month would have published.
+
+    A run happens at the first instant (UTC) after a month of
+    ``item_timestamp`` and knows only the transactions ingested before.  Each
+    writes its lists below ``folder``, one file per chain, even if empty.
+    Repeating the backfill replaces them by the same.
+    """
+    spark, frames = tx.sparkSession, []
+    month = F.trunc(F.to_date(F.substring("item_timestamp", 1, 10)), "month")
+    runs = tx.select(F.add_months(month, 1).alias("run")).distinct().orderBy("run").collect()
+    for (day,) in runs:
+        known = materialize(address_features(tx.where(F.col("item_timestamp") < f"{day}T00:00:00Z")))
+        files = publish_watchlists(detection.forest_labels(known), os.path.join(folder, str(day)))
+        run_at = F.timestamp_seconds(F.unix_date(F.lit(day)) * 86400).alias("run_at")
+        frames.append(read_risk_list_files(spark, files).select(run_at, "chain", "address"))
+    return stack(spark, frames, "run_at timestamp, chain string, address string")
+
+
 def _named(text: str) -> tuple[str, str]:
     name, found, location = text.partition("=")
     if not found:
