@@ -8,6 +8,8 @@ instead of failing the job.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -90,11 +92,10 @@ def route_direction(transaction: Column | str) -> Column:
 
 
 def _fill(template: str, address: Column, chain: Column) -> Column:
-    """The template with ``{address}`` and ``{chain}`` filled in; the chain comes first, as it holds no marks."""
-    text = F.lit(template)
-    if "{chain}" in template:
-        text = F.replace(text, F.lit("{chain}"), chain)
-    return F.replace(text, F.lit("{address}"), address)
+    """The template with ``{address}`` and ``{chain}`` filled in; marks within the values stay."""
+    marks = {"{address}": address, "{chain}": chain}
+    parts = re.split(r"(\{address\}|\{chain\})", template)
+    return F.concat(*[marks.get(part, F.lit(part)) for part in parts])
 
 
 def warning_message(

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from chainsift import schemas
-from chainsift.functions.columns import amount, is_address
+from chainsift.functions.columns import amount, is_address, warning_message
 from chainsift.operators import activity, detect, forest, screen
 from chainsift.plans import jobs
 from chainsift.sources import sinks
@@ -94,3 +94,18 @@ def test_quantile_widens_a_bracket_that_misses(spark, monkeypatch):
     monkeypatch.setattr(detect, "_bracket", missing_once)
     assert detect.interpolated_quantile(df, "v", 0.99).first()["quantile"] == np.quantile(np.arange(1000), 0.99)
     assert widths == [2.0, 8.0]
+
+
+def test_marks_inside_values_are_not_filled(spark):
+    df = spark.createDataFrame([("inbound", "{chain}", "{address}")], "d string, a string, c string")
+    text = df.select(warning_message("d", "a", "c", inbound="{address} on {chain}, {address}")).first()[0]
+    assert text == "{chain} on {address}, {chain}"
+
+
+def test_nested_values_survive_as_json(spark, tmp_path):
+    nested = "s struct<a: long, b: string>, l array<long>, m map<string, double>, t string"
+    df = spark.createDataFrame([((1, 'x "y", z'), [1, None], {"k": 1.5}, "line\nbreak"), (None, None, None, "")], nested)
+    sinks.write_csv(df, str(tmp_path / "nested"))
+    text = sinks.read_csv(spark, str(tmp_path / "nested"), sinks.encode_nested(df).schema)
+    back = text.select(F.from_json("s", "a long, b string").alias("s"), F.from_json("l", "array<long>").alias("l"), F.from_json("m", "map<string, double>").alias("m"), "t")
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
