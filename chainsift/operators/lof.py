@@ -114,8 +114,7 @@ def _knn_schema(by_fields) -> T.StructType:
 
 
 def _top_k(cands: DataFrame, by: list[str], counts: DataFrame, k: int) -> DataFrame:
-    """Keep each row's k_group nearest candidates (distinct), ranked."""
-    cands = cands.dropDuplicates([*by, "q", "o"])
+    """Keep each row's k_group nearest candidates, ranked."""
     w = Window.partitionBy(*by, "q").orderBy("d", "o")
     ranked = cands.withColumn("rank", F.row_number().over(w))
     return ranked.join(F.broadcast(counts), by).where(F.col("rank") <= F.col("k")).drop("n")
@@ -231,7 +230,8 @@ def approx_neighbours(
     schema = _knn_schema([f for f in df.schema.fields if f.name in by])
     search = _block_search(by, schema)
     cands = pairs.groupBy(*by, "blk").applyInPandas(search, schema)
-    return _top_k(cands, by, counts, k)
+    # Rows may share a bucket in several projections.
+    return _top_k(cands.dropDuplicates([*by, "q", "o"]), by, counts, k)
 
 
 def lof_from_neighbours(neighbours: DataFrame, rows: DataFrame, key: str, by: list[str]) -> DataFrame:
