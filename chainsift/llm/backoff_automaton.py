@@ -1,28 +1,33 @@
 """Score texts by a word language model that Spark counts over all training texts.
 
-The model is a weighted backoff automaton.  Each known word is a state, reached
-by reading that word; a seen word pair is an arc with its log-probability, and
-every other word is read over a failure arc to the root, which costs the state's
-backoff weight and then the word's own probability.  A text is scored in one
-pass from left to right.
+The model knows single words, word pairs and word triples, and is read as a
+weighted backoff automaton.  Its states are the contexts: the root, every known
+word and every known pair.  An arc leads from a context over a word that was seen
+after it to the longest context that then holds, and costs the word's
+log-probability.  Where a word has no arc, the failure arc drops the context's
+first word at the context's backoff weight, down to the root, which has an arc for
+every word.  A text is scored in one walk from left to right that carries the state.
 
 No task holds the whole automaton.  Texts are read in blocks; a block asks for
-the counts of just the words and pairs in it, its requests are summed by hash
-range together with those of all other blocks, and the answers build the part
+the counts of just the words, pairs and triples in it, its requests are summed by
+hash range together with those of all other blocks, and the answers build the part
 of the automaton that the block's texts can reach.  So memory per task is
 bounded by the block, and what is gathered grows with the corpus.
 
-Word pairs mix with single words by a weight that only depends on how often the
-first word occurs: the share of new words that Heaps' law expects after so many
-draws from this corpus.  All unknown words share one discounted mass.
+Each context mixes what followed it with what its shorter context expects.  The
+weight depends only on how often the context occurs: it is the share of new words
+that Heaps' law expects after so many draws.  All unknown words share one
+discounted mass, so the probabilities of every context add up to one.
 
-Words are read in lower case, and each text ends with one more token.  Null
-texts count as empty; a null key counts as training.
+Words are read in lower case, and each text ends with one more token, which is
+also the context of the next text's first word.  Null texts count as empty; a null
+key counts as training; every row is scored, repeated keys included.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +36,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from chainsift.llm.groups import map_groups, pack, unpack
-from chainsift.llm.words import mix, words
+from chainsift.llm.words import mix, ragged, words
 from chainsift.session import materialize
 
 BLOCK_TOKENS = 1 << 21
@@ -39,15 +44,29 @@ BLOCK_TOKENS = 1 << 21
 HELD_OUT_PARTS = 10
 #: What the plain word score adds to every count.
 ADDED = 0.1
+#: Text bytes for each hash range, and for each task that scores.
+PART_BYTES = 16 << 20
+#: Longer texts are walked in pieces of so many tokens at once.
+PIECE_TOKENS = 512
 _END = np.uint64(1)
+#: Pairs and triples keep 56 bits of their hashes: zero bytes cost no room in the shuffle.
+_KEPT_BITS = ~np.uint64(0xFF)
 
 
-def _pairs(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Hash of each token with the one before; a text's first token follows the end token."""
+def _sequences(tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each token with the one before, places of triples' last tokens, and hashes of triples.
+
+    A text's first token follows the end token and ends no triple.
+    """
+    firsts = np.cumsum(lengths) - lengths
     before = np.empty_like(tokens)
     before[1:] = tokens[:-1]
-    before[np.cumsum(lengths) - lengths] = _END
-    return mix(mix(before) + tokens)
+    before[firsts] = _END
+    pairs = mix(mix(before) + tokens)
+    inner = np.ones(len(tokens), dtype=bool)
+    inner[firsts] = False
+    third = np.flatnonzero(inner)
+    return pairs & _KEPT_BITS, third, mix(pairs[third - 1] + mix(tokens[third])) & _KEPT_BITS
 
 
 def _counted(keys: np.ndarray, trains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,8 +105,9 @@ def _requests(rows: DataFrame, buckets: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, _, held, lengths, tokens in _token_blocks(batches):
             trains = np.repeat(~held, lengths)
-            for order, keys in ((1, tokens), (2, _pairs(tokens, lengths))):
-                keys, counts = _counted(keys, trains)
+            pairs, third, triples = _sequences(tokens, lengths)
+            for order, keys, trained in ((1, tokens, trains), (2, pairs, trains), (3, triples, trains[third])):
+                keys, counts = _counted(keys, trained)
                 bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
                 bounds = np.searchsorted(bucket, np.arange(buckets + 1))
                 for b, (s, e) in enumerate(zip(bounds, bounds[1:], strict=False)):
@@ -104,8 +124,8 @@ _REQUEST_TYPES = [pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
 _REQUEST_NAMES = ["bucket", "level", "block", "keys", "counts"]
 
 
-def _answers(requests: DataFrame) -> DataFrame:
-    """The totals for every request, and per hash range the numbers of tokens, words, and words met once and twice."""
+def _answers(requests: DataFrame, partitions: int) -> DataFrame:
+    """The totals for every request, and per hash range the numbers of all, of distinct ones, and of those met once and twice."""
 
     def total(key: tuple, group: pa.Table) -> pa.Table:
         keys = [unpack(x, np.uint64) for x in group["keys"].to_pylist()]
@@ -127,7 +147,7 @@ def _answers(requests: DataFrame) -> DataFrame:
         )
 
     schema = "bucket int, level int, block long, totals binary, check long, stats array<long>"
-    return map_groups(requests, ["bucket", "level"], total, schema)
+    return map_groups(requests, ["bucket", "level"], total, schema, partitions)
 
 
 def _token_rows(rows: DataFrame, kind: str) -> DataFrame:
@@ -151,24 +171,140 @@ def _token_rows(rows: DataFrame, kind: str) -> DataFrame:
 
 def new_word_share(count: np.ndarray, n: int, v: int, once: int) -> np.ndarray:
     """Share of new words among those that follow a word met ``count`` times, by Heaps' law."""
-    growth = min(max(once / max(v, 1), 0.05), 0.95)
+    growth = _growth(v, once)
     count = np.maximum(count, 1).astype(np.float64)
     return growth * np.minimum(v * (count / max(n, 1)) ** growth / count, 1)
 
 
-def _scores(
-    word: np.ndarray, pair: np.ndarray, context: np.ndarray, stats: tuple[int, int, int, int]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Plain and automaton log10 scores of tokens, from the counts of token, pair and token before."""
-    n, v, once, twice = stats
-    plain = np.log10((word + ADDED) / (n + ADDED * (v + 1)))
+def _growth(distinct: int, once: int) -> float:
+    """Exponent by which the number of distinct items grows with the number of draws."""
+    return min(max(once / max(distinct, 1), 0.05), 0.95)
+
+
+@dataclass
+class Grams:
+    """Distinct words, pairs or triples of some texts: their counts, and for each token which of them it ends."""
+
+    counts: np.ndarray
+    which: np.ndarray
+    first: np.ndarray  # one place where each of them ends
+
+
+@dataclass
+class Automaton:
+    """States and arcs that some texts can reach; state 0 is the root.
+
+    ``arcs`` are sorted numbers of state and token; states other than the root fail to shorter contexts.
+    """
+
+    tokens: int
+    arcs: np.ndarray
+    logs: np.ndarray
+    targets: np.ndarray
+    shorter: np.ndarray
+    backoff: np.ndarray
+    start: int
+
+    def read(self, state: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 probability of one token after each state, and the state that follows."""
+        state, log, waiting = state.copy(), np.zeros(len(state)), np.arange(len(state))
+        while len(waiting):
+            wanted = state[waiting] * self.tokens + token[waiting]
+            arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
+            found = self.arcs[arc] == wanted
+            there, arc = waiting[found], arc[found]
+            log[there] += self.logs[arc]
+            state[there] = self.targets[arc]
+            waiting = waiting[~found]
+            log[waiting] += self.backoff[state[waiting]]
+            state[waiting] = self.shorter[state[waiting]]
+        return log, state
+
+    def walk(self, token: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """log10 probability of every token; all texts advance together.
+
+        A state depends on two tokens at most.  So the pieces of a long text can be walked at
+        once: each but the first starts at the root, two tokens early, and is in the right state
+        when its own tokens begin.
+        """
+        pieces = -(-lengths // PIECE_TOKENS)
+        within = ragged(np.zeros(len(lengths), dtype=np.int64), pieces) * PIECE_TOKENS
+        early = np.where(within > 0, 2, 0)
+        size = np.minimum(np.repeat(lengths, pieces) - within, PIECE_TOKENS) + early
+        begin = np.repeat(np.cumsum(lengths) - lengths, pieces) + within - early
+        order = np.argsort(-size, kind="stable")
+        begin, size, early = begin[order], size[order], early[order]
+        state = np.where(early > 0, 0, self.start)
+        logs = np.empty(len(token))
+        for step in range(size.max(initial=0)):
+            live = np.searchsorted(-size, -step)
+            at = begin[:live] + step
+            log, state = self.read(state[:live], token[at])
+            own = early[:live] <= step
+            logs[at[own]] = log[own]
+        return logs
+
+
+def build_automaton(words: Grams, pairs: Grams, triples: Grams, third: np.ndarray, before: np.ndarray, end: int, stats: dict) -> Automaton:
+    """The automaton of the counted words, pairs and triples.
+
+    ``third`` holds the places where triples end, ``before`` the word before each place, ``end`` is
+    the end token; ``stats`` has, by length, the numbers of all, of distinct ones, and of those met
+    once and twice.
+    """
+    n, v, once, twice = stats[1]
     discount = (once + 1) / (once + 2 * twice + 2)
     # One unknown class gets what is taken from the known words.
-    own = np.where(word > 0, word - discount, max(discount * v, ADDED)) / max(n, ADDED)
-    fail = np.where(context > 0, new_word_share(context, n, v, once), 1.0)
-    seen = (1 - fail) * pair / np.maximum(context, 1)
-    arc = np.log10(np.where(pair > 0, seen + fail * own, 1.0))
-    return plain, np.where(pair > 0, arc, np.log10(fail) + np.log10(own))
+    root = np.where(words.counts > 0, words.counts - discount, max(discount * v, ADDED)) / max(n, ADDED)
+    fail = new_word_share(words.counts, n, v, once)
+    context, word = before[pairs.first], words.which[pairs.first]
+    after_word = (1 - fail[context]) * pairs.counts / np.maximum(words.counts[context], 1) + fail[context] * root[word]
+    growth = _growth(*stats[3][1:3])
+    pair_fail = growth * np.maximum(pairs.counts, 1.0) ** (growth - 1)
+    last = third[triples.first]
+    wide, narrow = pairs.which[last - 1], pairs.which[last]
+    after_pair = (1 - pair_fail[wide]) * triples.counts / np.maximum(pairs.counts[wide], 1) + pair_fail[wide] * after_word[narrow]
+
+    # States: the root, then words, then pairs; those that never occur in training have no arcs.
+    size, first_pair = len(words.counts), 1 + len(words.counts)
+    known, seen = pairs.counts > 0, triples.counts > 0
+    arcs = np.concatenate(
+        [
+            np.arange(size),
+            ((1 + context) * size + word)[known],
+            ((first_pair + wide) * size + words.which[last])[seen],
+        ]
+    )
+    targets = np.concatenate(
+        [
+            np.where(words.counts > 0, 1 + np.arange(size), 0),
+            first_pair + np.flatnonzero(known),
+            first_pair + narrow[seen],
+        ]
+    )
+    order = np.argsort(arcs)
+    return Automaton(
+        tokens=size,
+        arcs=arcs[order],
+        logs=np.log10(np.concatenate([root, after_word[known], after_pair[seen]]))[order],
+        targets=targets[order],
+        shorter=np.concatenate([np.zeros(first_pair, dtype=np.int64), 1 + word]),
+        backoff=np.log10(np.concatenate([[1.0], fail, pair_fail])),
+        start=1 + end if words.counts[end] else 0,
+    )
+
+
+def _totals(given: pa.Table, level: int, keys: np.ndarray) -> np.ndarray:
+    """The answered counts of a block's sorted ``keys``."""
+    part = given.filter(pc.equal(given["level"], level))
+    totals = [unpack(x, np.int64) for x in part["totals"].to_pylist()]
+    ends = np.cumsum([0, *map(len, totals)])
+    same = ends[-1] == len(keys)
+    if same and len(keys):
+        same = (np.bitwise_xor.reduceat(keys, ends[:-1]).view(np.int64) == part["check"].to_numpy()).all()
+    if not same:
+        raise ValueError("the texts changed between two reads")
+    return np.concatenate([np.zeros(0, np.int64), *totals])
 
 
 def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -178,16 +314,18 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     held out; the model learns from all others.  ``docs`` is read twice and must
     give the same rows in the same order, as files do; otherwise the run fails.
     """
-    spark = docs.sparkSession
     held = F.coalesce(F.crc32(F.col(key).cast("string")) % HELD_OUT_PARTS == 0, F.lit(False))
     rows = docs.select(F.col(key), held.alias("_held"), F.col(text).alias("_text"))
     kind = docs.select(key).schema[0].dataType.simpleString()
-    answers = materialize(_answers(_requests(rows, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))))
-    sums = [F.sum(F.col("stats")[i]) for i in range(4)]
-    stats = tuple(int(x or 0) for x in answers.where("level = 1").agg(*sums).first())
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    parts = max(8, -(-size // PART_BYTES))
+    answers = materialize(_answers(_requests(rows, parts), parts))
+    sums = [F.coalesce(F.sum(F.col("stats")[i]), F.lit(0)).alias(f"n{i}") for i in range(4)]
+    stats = {level: (0, 0, 0, 0) for level in (1, 2, 3)}
+    stats |= {level: tuple(found) for level, *found in answers.groupBy("level").agg(*sums).collect()}
     names = [key, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
-    def solve(key: tuple, group: pa.Table) -> pa.Table:
+    def solve(_, group: pa.Table) -> pa.Table:
         own = group.filter(group["ids"].is_valid())
         given = group.filter(group["totals"].is_valid()).sort_by("bucket")
         if len(own) != 1:
@@ -196,35 +334,32 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
             unpack(own[name][0].as_py(), kind)
             for name, kind in (("held", bool), ("lengths", np.uint32), ("tokens", np.uint64), ("places", np.uint32))
         )
-        text_tokens = tokens[places]
-        pairs, pair_places = np.unique(_pairs(text_tokens, lengths.astype(np.int64)), return_inverse=True)
-        counts = []
-        for level, every in ((1, tokens), (2, pairs)):
-            part = given.filter(pc.equal(given["level"], level))
-            totals = [unpack(x, np.int64) for x in part["totals"].to_pylist()]
-            ends = np.cumsum([len(x) for x in totals])
-            checks = np.bitwise_xor.reduceat(every, np.append(0, ends[:-1])) if len(ends) and ends[-1] == len(every) else None
-            if checks is None or (checks.view(np.int64) != part["check"].to_numpy()).any():
-                raise ValueError("the texts changed between two reads")
-            counts.append(np.concatenate(totals))
-        word, pair = counts[0][places], counts[1][pair_places]
-        starts = np.cumsum(lengths, dtype=np.int64) - lengths
-        context = np.append(0, word[:-1])
-        context[starts] = counts[0][np.searchsorted(tokens, _END)]
-        plain, score = _scores(word, pair, context, stats)
+        lengths, places = lengths.astype(np.int64), places.astype(np.int64)
+        pairs, third, triples = _sequences(tokens[places], lengths)
+        single = Grams(_totals(given, 1, tokens), places, np.zeros(0, np.int64))
+        longer = []
+        for level, hashes in ((2, pairs), (3, triples)):
+            distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+            longer.append(Grams(_totals(given, level, distinct), which, first))
+        starts, end = np.cumsum(lengths) - lengths, int(np.searchsorted(tokens, _END))
+        before = np.append(end, places[:-1])
+        before[starts] = end
+        automaton = build_automaton(single, *longer, third, before, end, stats)
+        count, (n, v, *_) = single.counts, stats[1]
+        plain = np.log10((count + ADDED) / (n + ADDED * (v + 1)))
         return pa.table(
             [
                 own["ids"].combine_chunks().flatten(),
                 pa.array(held),
-                pa.array(lengths.astype(np.int64)),
-                pa.array(np.add.reduceat((word > 0).astype(np.int64), starts)),
-                pa.array(np.full(len(held), stats[0])),
-                pa.array(np.add.reduceat(plain, starts)),
-                pa.array(np.add.reduceat(score, starts)),
+                pa.array(lengths),
+                pa.array(np.add.reduceat((count > 0).astype(np.int64)[places], starts)),
+                pa.array(np.full(len(held), n)),
+                pa.array(np.add.reduceat(plain[places], starts)),
+                pa.array(np.add.reduceat(automaton.walk(places, lengths), starts)),
             ],
             names=names,
         )
 
     both = _token_rows(rows, kind).unionByName(answers.drop("stats"), allowMissingColumns=True)
     schema = f"`{key}` {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return map_groups(both, ["block"], solve, schema)
+    return map_groups(both, ["block"], solve, schema, parts)
