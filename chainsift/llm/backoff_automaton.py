@@ -51,6 +51,22 @@ PIECE_TOKENS = 512
 _END = np.uint64(1)
 #: Pairs and triples keep 56 bits of their hashes: zero bytes cost no room in the shuffle.
 _KEPT_BITS = ~np.uint64(0xFF)
+_ZSTD = pa.Codec("zstd", 1)
+
+
+def _squeeze(values: np.ndarray) -> bytes:
+    """Compressed bytes of an array; sorted hashes take less room as steps."""
+    return len(values).to_bytes(8, "little") + _ZSTD.compress(pack(values), asbytes=True)
+
+
+def _restore(data: bytes, kind: type) -> np.ndarray:
+    """The array that ``_squeeze`` wrote."""
+    size = int.from_bytes(data[:8], "little") * np.dtype(kind).itemsize
+    return unpack(_ZSTD.decompress(data[8:], size, asbytes=True), kind)
+
+
+def _steps(keys: np.ndarray) -> np.ndarray:
+    return np.diff(keys, prepend=np.uint64(0))
 
 
 def _sequences(tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -112,7 +128,7 @@ def _requests(rows: DataFrame, buckets: int) -> DataFrame:
                 bounds = np.searchsorted(bucket, np.arange(buckets + 1))
                 for b, (s, e) in enumerate(zip(bounds, bounds[1:], strict=False)):
                     if s < e:
-                        row = [[b], [order], [block], [pack(keys[s:e])], [pack(counts[s:e])]]
+                        row = [[b], [order], [block], [_squeeze(_steps(keys[s:e]))], [_squeeze(counts[s:e])]]
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(x, t) for x, t in zip(row, _REQUEST_TYPES, strict=True)], _REQUEST_NAMES
                         )
@@ -128,8 +144,8 @@ def _answers(requests: DataFrame, partitions: int) -> DataFrame:
     """The totals for every request, and per hash range the numbers of all, of distinct ones, and of those met once and twice."""
 
     def total(key: tuple, group: pa.Table) -> pa.Table:
-        keys = [unpack(x, np.uint64) for x in group["keys"].to_pylist()]
-        counts = np.concatenate([unpack(x, np.uint32) for x in group["counts"].to_pylist()]).astype(np.int64)
+        keys = [np.cumsum(_restore(x, np.uint64), dtype=np.uint64) for x in group["keys"].to_pylist()]
+        counts = np.concatenate([_restore(x, np.uint32) for x in group["counts"].to_pylist()]).astype(np.int64)
         every, at = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(at, weights=counts, minlength=len(every)).astype(np.int64)
         asked = np.split(totals[at], np.cumsum([len(x) for x in keys])[:-1])
@@ -140,7 +156,7 @@ def _answers(requests: DataFrame, partitions: int) -> DataFrame:
                 "bucket": pa.array([key[0]] * rows, pa.int32()),
                 "level": pa.array([key[1]] * rows, pa.int32()),
                 "block": group["block"],
-                "totals": [pack(x) for x in asked],
+                "totals": [_squeeze(x) for x in asked],
                 "check": [int(np.bitwise_xor.reduce(x).view(np.int64)) for x in keys],
                 "stats": pa.array([stats] + [None] * (rows - 1), pa.list_(pa.int64())),
             }
@@ -155,13 +171,17 @@ def _token_rows(rows: DataFrame, kind: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, keys, held, lengths, tokens in _token_blocks(batches):
-            every = np.unique(tokens)
-            places = np.searchsorted(every, tokens).astype(np.uint32)
+            every, places, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+            # Frequent tokens get low numbers, which compress well.
+            order = np.argsort(-counts, kind="stable")
+            rank = np.empty(len(order), dtype=np.uint32)
+            rank[order] = np.arange(len(order))
+            every, places = every[order], rank[places]
             ids = pa.concat_arrays(keys)
             columns = [
                 pa.array([block], pa.int64()),
                 pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
-                *(pa.array([pack(x)], pa.binary()) for x in (held, lengths.astype(np.uint32), every, places)),
+                *(pa.array([_squeeze(x)], pa.binary()) for x in (held, lengths.astype(np.uint32), every, places)),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["block", "ids", "held", "lengths", "tokens", "places"])
 
@@ -267,37 +287,37 @@ def build_automaton(words: Grams, pairs: Grams, triples: Grams, third: np.ndarra
 
     # States: the root, then words, then pairs; those that never occur in training have no arcs.
     size, first_pair = len(words.counts), 1 + len(words.counts)
-    known, seen = pairs.counts > 0, triples.counts > 0
-    arcs = np.concatenate(
-        [
-            np.arange(size),
-            ((1 + context) * size + word)[known],
-            ((first_pair + wide) * size + words.which[last])[seen],
-        ]
-    )
-    targets = np.concatenate(
-        [
-            np.where(words.counts > 0, 1 + np.arange(size), 0),
-            first_pair + np.flatnonzero(known),
-            first_pair + narrow[seen],
-        ]
-    )
-    order = np.argsort(arcs)
+    known, seen = np.flatnonzero(pairs.counts), np.flatnonzero(triples.counts)
+    parts = [(np.arange(size), root, np.where(words.counts > 0, 1 + np.arange(size), 0))]
+    for state, token, log, target in (
+        (1 + context[known], word[known], after_word[known], first_pair + known),
+        (first_pair + wide[seen], words.which[last[seen]], after_pair[seen], first_pair + narrow[seen]),
+    ):
+        arcs = state.astype(np.int64) * size + token
+        order = np.argsort(arcs)
+        parts.append((arcs[order], log[order], target[order]))
+    arcs, chances, targets = (np.concatenate(x) for x in zip(*parts, strict=True))
     return Automaton(
         tokens=size,
-        arcs=arcs[order],
-        logs=np.log10(np.concatenate([root, after_word[known], after_pair[seen]]))[order],
-        targets=targets[order],
+        arcs=arcs,
+        logs=np.log10(chances, out=chances),
+        targets=targets,
         shorter=np.concatenate([np.zeros(first_pair, dtype=np.int64), 1 + word]),
         backoff=np.log10(np.concatenate([[1.0], fail, pair_fail])),
         start=1 + end if words.counts[end] else 0,
     )
 
 
+def _grams(given: pa.Table, level: int, hashes: np.ndarray) -> Grams:
+    """The distinct ones of a block's words, pairs or triples, with their answered counts."""
+    distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+    return Grams(_totals(given, level, distinct), which.astype(np.int32), first.astype(np.int32))
+
+
 def _totals(given: pa.Table, level: int, keys: np.ndarray) -> np.ndarray:
     """The answered counts of a block's sorted ``keys``."""
     part = given.filter(pc.equal(given["level"], level))
-    totals = [unpack(x, np.int64) for x in part["totals"].to_pylist()]
+    totals = [_restore(x, np.int64) for x in part["totals"].to_pylist()]
     ends = np.cumsum([0, *map(len, totals)])
     same = ends[-1] == len(keys)
     if same and len(keys):
@@ -331,20 +351,20 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         if len(own) != 1:
             raise ValueError("the texts changed between two reads")
         held, lengths, tokens, places = (
-            unpack(own[name][0].as_py(), kind)
+            _restore(own[name][0].as_py(), kind)
             for name, kind in (("held", bool), ("lengths", np.uint32), ("tokens", np.uint64), ("places", np.uint32))
         )
-        lengths, places = lengths.astype(np.int64), places.astype(np.int64)
+        lengths = lengths.astype(np.int64)
+        # Each step replaces the hashes of the one before, which take much memory.
         pairs, third, triples = _sequences(tokens[places], lengths)
-        single = Grams(_totals(given, 1, tokens), places, np.zeros(0, np.int64))
-        longer = []
-        for level, hashes in ((2, pairs), (3, triples)):
-            distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-            longer.append(Grams(_totals(given, level, distinct), which, first))
-        starts, end = np.cumsum(lengths) - lengths, int(np.searchsorted(tokens, _END))
-        before = np.append(end, places[:-1])
+        triples = _grams(given, 3, triples)
+        pairs = _grams(given, 2, pairs)
+        single = _grams(given, 1, tokens[places])
+        places, end = single.which, int(single.which[lengths[0] - 1])
+        starts = np.cumsum(lengths) - lengths
+        before = np.append(np.int32(end), places[:-1])
         before[starts] = end
-        automaton = build_automaton(single, *longer, third, before, end, stats)
+        automaton = build_automaton(single, pairs, triples, third, before, end, stats)
         count, (n, v, *_) = single.counts, stats[1]
         plain = np.log10((count + ADDED) / (n + ADDED * (v + 1)))
         return pa.table(
