@@ -39,7 +39,7 @@ from chainsift.llm.groups import map_groups, pack, unpack
 from chainsift.llm.words import mix, ragged, words
 from chainsift.session import materialize
 
-BLOCK_TOKENS = 1 << 21
+BLOCK_TOKENS = 3 << 19
 #: One text in so many is held out of training.
 HELD_OUT_PARTS = 10
 #: What the plain word score adds to every count.
