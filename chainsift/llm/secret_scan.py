@@ -121,14 +121,17 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def random_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """(start, kind, end) of random strings that no known span touches."""
-    tested = []
+    """(start, kind, end) of random strings that none of the sorted known spans touches."""
+    tested, passed, reach = [], 0, 0
     for m in _STRING.finditer(text):
-        if not any(start < m.end() and m.start() < end for start, _, end in known):
+        while passed < len(known) and known[passed][0] < m.end():
+            reach = max(reach, known[passed][2])
+            passed += 1
+        if reach <= m.start():
             tested.append((chance_as_text(m[0]), m.start(), m.end(), m[0]))
     tested.sort()
-    passed = [i for i, x in enumerate(tested, 1) if x[0] <= FALSE_DISCOVERIES * i / len(tested)]
-    return [(start, 3, end) for _, start, end, string in tested[: max(passed, default=0)] if looks_random(string)]
+    below = [i for i, x in enumerate(tested, 1) if x[0] <= FALSE_DISCOVERIES * i / len(tested)]
+    return [(start, 3, end) for _, start, end, string in tested[: max(below, default=0)] if looks_random(string)]
 
 
 def _joined(spans: list[tuple[int, int, int]]) -> str:
