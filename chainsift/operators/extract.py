@@ -8,6 +8,8 @@ its rows unless asked; a cap is ordered, so it is repeatable.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,15 +98,42 @@ def on_chains(ids: list[str] | None = None, column: str = "chainId") -> F.Column
     return F.col(column).isin(CHAIN_IDS if ids is None else ids)
 
 
+def nth_bound(df: DataFrame, column: str, n: int) -> str | None:
+    """A value of a text column that the ``n``-th smallest row doesn't exceed; None if all are NULL.
+
+    At most ``2 * n`` rows lie at or below it, unless more than ``n`` share one
+    value.  Rows are counted by the first bytes in which their values differ, two
+    at a time, within the group that holds the ``n``-th row; so each step hands
+    at most 65,536 counts to the driver, however many rows and partitions there are.
+    """
+    values = df.select(F.col(column).alias("value")).where("value is not null")
+    size, low, high = F.count(F.lit(1)).alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+    group, left = values.agg(size, low, high).first(), n
+    while group["size"] > n and group["low"] != group["high"]:
+        shared = len(os.path.commonprefix([group["low"].encode(), group["high"].encode()]))
+        start = F.substring(F.encode("value", "utf-8"), 1, shared + 2).alias("start")
+        inside = values.where(F.col("value").between(group["low"], group["high"]))
+        for group in sorted(inside.groupBy(start).agg(size, low, high).collect(), key=lambda g: bytes(g["start"])):
+            if group["size"] >= left:
+                break
+            left -= group["size"]
+    return group["high"]
+
+
 def cap(df: DataFrame, n: int | None, order_by: list[str] | None = None) -> DataFrame:
     """At most ``n`` rows, the first by ``order_by`` (default ``_id``); all rows when n is None.
 
-    Spark plans an ordered limit as a per-partition top-n followed by a
-    merge of those, so no task sorts the whole input.
+    The first column of ``order_by`` is text.  An ordered limit merges up to
+    ``n`` rows of every partition in one task; rows beyond ``nth_bound`` are
+    left out before, which the scan can do from file statistics.
     """
     if n is None:
         return df
-    return df.orderBy(*(order_by or ["_id"])).limit(n)
+    order_by = order_by or ["_id"]
+    bound = nth_bound(df, order_by[0], n)
+    first = F.col(order_by[0])
+    near = first.isNull() if bound is None else first.isNull() | (first <= bound)
+    return df.where(near).orderBy(*order_by).limit(n)
 
 
 def extract_wallets(

@@ -551,6 +551,11 @@ def daily_wallet_activity(spark: SparkSession, base: str) -> DataFrame:
     return activity.daily_wallet_activity(read_source(spark, base, "wallets"))
 
 
+def wallet_worth_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Daily balance, deposits and debt of every wallet, from the change logs in its document."""
+    return activity.wallet_worth_by_day(read_source(spark, base, "wallets"))
+
+
 def screen_transactions(spark: SparkSession, base: str) -> DataFrame:
     """Alerts for monitored wallets dealing with listed addresses."""
     return screen.screen_transactions(_tx(spark, base), _monitored(spark, base), _watchlist(spark, base))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from chainsift import schemas
@@ -164,6 +166,19 @@ def test_extract_wallets_filters_and_orders(spark, sf001):
     assert capped._id.tolist() == sorted(exp._id)[:3]
 
 
+@pytest.mark.parametrize("n", [1, 7, 40, 200, 1000])
+def test_capped_rows_are_cut_before_the_sort(spark, n):
+    rng = random.Random(n)
+    ids = [None, "", "é", "日本", *["same"] * 60, *(f"65{rng.randrange(16**6):06x}" for _ in range(400))]
+    rows = spark.createDataFrame([(i,) for i in ids], "_id string")
+    first = sorted((i for i in ids if i is not None), key=str.encode)
+    assert [r[0] for r in extract.cap(rows, n).collect()] == [None, *first][:n]
+    bound = extract.nth_bound(rows, "_id", n)
+    below = sum(i <= bound for i in first)
+    assert min(n, len(first)) <= below <= 2 * n + 60
+    assert extract.cap(rows.where("_id is null"), n).count() == 1
+
+
 def test_quarantine_reasons(spark):
     tx = _tx(spark, [
         dict(_id="1", from_address="0x" + "a" * 40, value="10", block_timestamp=5),
