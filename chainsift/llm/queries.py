@@ -71,8 +71,12 @@ def piece_model() -> unigram_pieces.PieceModel:
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document as ids of word pieces."""
-    return unigram_pieces.encode_documents(_table(spark, folder, "documents"), piece_model())
+    """Every document as ids of word pieces, and the digest of the text that these ids decode to."""
+    model = piece_model()
+    encoded = unigram_pieces.encode_documents(_table(spark, folder, "documents"), model)
+    return unigram_pieces.decode_documents(encoded, model).select(
+        "doc_id", "ids", "n_ids", F.sha2("text", 256).alias("decoded_sha256")
+    )
 
 
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:

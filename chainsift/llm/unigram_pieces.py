@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from chainsift.llm.words import ragged, running_sums, slices, span_hashes
 
@@ -248,9 +248,14 @@ def encode(model: PieceModel, column: pa.Array, before: Encoded | None = None) -
 
 def decode(model: PieceModel, ids: pa.Array) -> list[str | None]:
     """The text of every list of ids; bytes that are no UTF-8 become replacement characters."""
-    texts = model.pieces
-    joined = (None if row is None else b"".join([texts[i] for i in row]) for row in ids.to_pylist())
-    return [None if x is None else x.removeprefix(b" ").decode(errors="replace") for x in joined]
+    flat = ids.flatten().to_numpy(zero_copy_only=False)
+    sizes = np.array([len(text) for text in model.pieces])
+    starts = np.cumsum(sizes) - sizes
+    data = np.frombuffer(b"".join(model.pieces), np.uint8)[ragged(starts[flat], sizes[flat])].tobytes()
+    counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    bounds = np.append(0, np.cumsum(sizes[flat]))[np.append(0, np.cumsum(counts))].tolist()
+    spans = zip(ids.is_valid().to_pylist(), bounds[:-1], bounds[1:], strict=True)
+    return [data[start:end].removeprefix(b" ").decode(errors="replace") if valid else None for valid, start, end in spans]
 
 
 def encode_documents(docs: DataFrame, model: PieceModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -269,13 +274,17 @@ def encode_documents(docs: DataFrame, model: PieceModel, key: str = "doc_id", te
     return docs.select(F.col(key), F.col(text).alias("_text")).mapInArrow(run, f"`{key}` {kind}, ids array<int>, n_ids int")
 
 
-def decode_documents(encoded: DataFrame, model: PieceModel, key: str = "doc_id") -> DataFrame:
-    """``key`` and ``text`` of every row of ids."""
+def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
+    """Every row with the ``text`` of its ``ids``."""
     shared = encoded.sparkSession.sparkContext.broadcast(model)
+    names = [name for name in encoded.columns if name != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(decode(shared.value, batch.column(1)), pa.string())], [key, "text"])
+            for start in range(0, batch.num_rows, 1024):
+                part = batch.slice(start, 1024)
+                texts = pa.array(decode(shared.value, part.column("ids")), pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], [*names, "text"])
 
-    kind = encoded.select(key).schema[0].dataType.simpleString()
-    return encoded.select(key, "ids").mapInArrow(run, f"`{key}` {kind}, text string")
+    rows = encoded.select(*[F.col(f"`{name}`") for name in names])
+    return rows.mapInArrow(run, T.StructType([*rows.schema, T.StructField("text", T.StringType())]))

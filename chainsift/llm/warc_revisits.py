@@ -62,11 +62,12 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     )
     block = F.when(stored, F.concat(http, "payload")).otherwise(http)
     url = F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A")
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     header = _lines(
         "WARC/1.1",
         F.when(stored, "WARC-Type: response").otherwise("WARC-Type: revisit"),
         F.concat(F.lit("WARC-Record-ID: "), _page_urn(F.col("page_id"))),
-        F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.concat(F.lit("WARC-Date: "), F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("WARC-Target-URI: "), url),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),
         F.when(~stored, F.lit(f"WARC-Profile: {_PROFILE}")),

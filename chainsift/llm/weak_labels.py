@@ -6,7 +6,7 @@ and on bad documents, which gives every pattern the probability that its
 documents are good.  These probabilities train a linear scorer over hashed
 four-byte sequences, which then scores every document.
 
-There are at most 3**6 vote patterns, counted over all documents.  The scorer
+There are at most 3**7 vote patterns, counted over all documents.  The scorer
 is fitted on about ``SAMPLE`` documents, chosen by the hash of their key.
 
 Null texts count as empty; an empty text has the lowest score.
@@ -25,22 +25,35 @@ from chainsift.llm.words import Words, mix, per_row, sequence_hashes, words
 SAMPLE = 4000
 BINS = 1 << 16
 KEPT_FROM = 0.5
-LABELLERS = 6
+LABELLERS = 7
+
+
+def _repeated(found: Words) -> np.ndarray:
+    """Whether each word equals the one before it in the same text."""
+    same = np.zeros(len(found.hashes) + 1, dtype=bool)
+    same[1:-1] = found.hashes[1:] == found.hashes[:-1]
+    same[found.bounds] = False
+    return same[:-1]
 
 
 def votes(found: Words) -> np.ndarray:
-    """One row per text with each labeller's vote: 2 good, 0 bad, 1 abstains."""
-    n = np.maximum(np.diff(found.bounds), 1)
+    """One row per text with each labeller's vote: 2 good, 0 bad, 1 abstains.
+
+    They look at the number of words, capitals among ASCII letters and other
+    characters, symbols per word, bytes per word, words without letters, words
+    that repeat the one before, and full stops per word.
+    """
+    lengths = np.diff(found.bounds)
+    n = np.maximum(lengths, 1)
     data = found.data
-    letters = np.maximum(found.count(((data | 32) >= 97) & ((data | 32) <= 122) | (data >= 128)), 1)
-    capitals = found.count((data >= 65) & (data <= 90)) / letters
+    letter = ((data | 32) >= 97) & ((data | 32) <= 122) | (data >= 128)
+    capitals = found.count((data >= 65) & (data <= 90)) / np.maximum(found.count(letter), 1)
     symbols = found.count(np.isin(data, np.frombuffer(b"#*$%&|<>!", np.uint8))) / n
     size = per_row(found.ends - found.starts, found.bounds) / n
-    row = found.row_of_word()
-    first = np.unique(mix(found.hashes + mix(row.astype(np.uint64))), return_index=True)[1]
-    variety = np.bincount(row[first], minlength=found.rows) / np.sqrt(n)
+    before = np.append(0, np.cumsum(letter))
+    bare = per_row(before[found.ends] == before[found.starts], found.bounds) / n
+    again = per_row(_repeated(found), found.bounds) / n
     stops = found.count(data == ord(".")) / n
-    lengths = np.diff(found.bounds)
 
     def vote(bad: np.ndarray, good: np.ndarray) -> np.ndarray:
         return np.where(bad, 0, np.where(good, 2, 1))
@@ -48,10 +61,11 @@ def votes(found: Words) -> np.ndarray:
     return np.column_stack(
         [
             vote(lengths == 0, lengths >= 40),
-            vote(capitals > 0.3, capitals < 0.1),
-            vote(symbols > 0.3, symbols < 0.05),
-            vote((size < 2) | (size > 15), (size > 4) & (size < 10)),
-            vote(variety < 0.3 * np.sqrt(n) / np.maximum(np.log10(n), 1), variety > 0.5 * np.sqrt(n) / np.maximum(np.log10(n), 1)),
+            vote(capitals > 0.2, capitals < 0.1),
+            vote(symbols > 0.1, symbols < 0.05),
+            vote((size < 3) | (size > 12), (size > 4) & (size < 10)),
+            vote(bare > 0.2, bare < 0.05),
+            vote(again > 0.1, again < 0.05),
             vote(stops > 0.5, (stops > 0.01) & (stops < 0.3)),
         ]
     )
