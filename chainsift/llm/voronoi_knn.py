@@ -9,6 +9,7 @@ to the groups with a query that needs them.  Each pair of blocks is one matrix
 product in one task.
 
 Vectors that are null or hold a null or non-finite component take no part.
+Where lengths differ, a product covers the components that both vectors have.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Observation, Window, functions as F
 
 from chainsift.llm.groups import map_groups
 
@@ -47,6 +48,12 @@ def usable_vectors(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     return vectors.select(F.col(key).alias("id"), v.alias("v")).where(F.col("id").isNotNull() & good & (F.size("v") > 0))
 
 
+def _of_width(rows: DataFrame, width: int) -> DataFrame:
+    """``id`` and ``v`` with ``width`` components each: filled up with zeros, or cut where no row has more."""
+    filled = F.slice(F.concat("v", F.array_repeat(F.lit(0.0), width)), 1, width)
+    return rows.select("id", F.when(F.size("v") == width, F.col("v")).otherwise(filled).alias("v"))
+
+
 def _in_cells(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,11 +129,14 @@ def top_inner_products(rows: DataFrame, queries: DataFrame, k: int = 20) -> Data
     """
     spark = rows.sparkSession
     schema = "query_id long, vec_id long, score double"
-    chosen = rows.select("v").distinct().orderBy(F.xxhash64("v")).limit(PIVOTS).collect()
+    seen = Observation()
+    different = rows.select("v").observe(seen, F.max(F.size("v")).alias("width")).distinct()
+    chosen = different.orderBy(F.xxhash64("v")).limit(PIVOTS).collect()
     if not chosen:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    pivots = np.array([r["v"] for r in chosen])
-    rows, queries = _in_cells(rows, pivots), _in_cells(queries, pivots)
+    width = seen.get["width"]
+    pivots = np.array([r["v"] + [0.0] * (width - len(r["v"])) for r in chosen])
+    rows, queries = (_in_cells(_of_width(frame, width), pivots) for frame in (rows, queries))
     summaries = _summaries(rows, k)
 
     def groups(frame: DataFrame) -> dict[int, int]:
