@@ -3,6 +3,8 @@ against short NumPy versions of their definitions."""
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -168,3 +170,33 @@ def test_approximate_lof_tracks_exact(spark, sf001):
     approx = lof.lof_from_neighbours(ap, rows, "user_address", ["chain"]).toPandas()
     both = exact.merge(approx, on=["chain", "user_address"])
     assert both[["lof_x", "lof_y"]].rank().corr().iloc[0, 1] >= 0.95
+
+
+def _bytes_kept(spark) -> int:
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(folder) for f in files)
+
+
+def _lof_bytes_per_neighbour(spark, **options) -> float:
+    x = np.random.default_rng(8).normal(size=(600, 3))
+    df, cols = _frame(spark, x, keys=[f"{i:0200d}" for i in range(600)])
+    before = _bytes_kept(spark)
+    assert lof.local_outlier_factor(df, cols, k=50, **options).count() == 600
+    return (_bytes_kept(spark) - before) / (600 * 50)
+
+
+def test_exact_lof_keeps_a_few_bytes_per_neighbour(spark):
+    assert _lof_bytes_per_neighbour(spark, block_size=100) < 40
+
+
+def test_approximate_lof_keeps_a_few_bytes_per_neighbour(spark):
+    assert _lof_bytes_per_neighbour(spark, approximate=True) < 40
+
+
+def test_approximate_neighbours_with_many_pivots(spark):
+    x = np.random.default_rng(9).normal(size=(2000, 3))
+    df, cols = _frame(spark, x, keys=[f"a{i:04d}" for i in range(2000)])
+    exact = lof.exact_neighbours(df, cols, "user_address", ["chain"], 10)
+    approx = lof.approx_neighbours(df, cols, "user_address", ["chain"], 10, cell_size=50)
+    assert approx.where("q = o").count() == 0
+    assert exact.join(approx, ["q", "o"], "left_semi").count() >= 0.9 * exact.count()
