@@ -200,3 +200,12 @@ def test_approximate_neighbours_with_many_pivots(spark):
     approx = lof.approx_neighbours(df, cols, "user_address", ["chain"], 10, cell_size=50)
     assert approx.where("q = o").count() == 0
     assert exact.join(approx, ["q", "o"], "left_semi").count() >= 0.9 * exact.count()
+
+
+def test_exact_lof_with_more_copies_than_neighbours(spark):
+    x = np.round(np.random.default_rng(10).normal(size=(90, 3)), 1)
+    x[20:60] = x[20]
+    keys = [f"a{i:03d}" for i in range(90)]
+    df, cols = _frame(spark, x, keys=keys)
+    got = lof.local_outlier_factor(df, cols, k=5, block_size=32).toPandas().sort_values("user_address")
+    assert np.allclose(got.lof.to_numpy(), _brute_lof(x, keys, 5), rtol=1e-9)
