@@ -108,10 +108,16 @@ def address_unique_degree(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_unique_degree(spark: SparkSession, base: str) -> DataFrame:
-    """Approximate distinct counterparties (HyperLogLog++, 1% relative deviation)."""
+    """Approximate distinct counterparties (HyperLogLog, under 1% relative deviation).
+
+    A sketch starts small and grows with what it has seen, so the many addresses
+    with few counterparties take little memory.
+    """
     legs = transaction_legs(_tx(spark, base))
+    # Sketches skip empty texts.
+    seen = F.concat(F.lit("="), "counterparty")
     return legs.groupBy("chain", F.col("address").alias("user_address"), "direction").agg(
-        F.approx_count_distinct("counterparty", 0.01).alias("unique_degree_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg(seen, 14)).alias("unique_degree_est")
     )
 
 

@@ -74,3 +74,17 @@ def test_features_ignore_partitioning_and_order(spark, rows, parts):
     # The two rate columns are the same measure.
     assert (a.in_transaction_rate == a.num_in_transactions_per_timestamp).all()
     assert (pd.Series(a.user_address).isna().sum()) == len({r[4] for r in rows if r[1] is None})
+
+
+def test_approx_unique_degree_counts_empty_texts_and_keeps_small_sketches(spark, tmp_path):
+    names = [f.name for f in schemas.TRANSACTIONS.fields]
+    data = []
+    for i, (frm, to) in enumerate([("0xa", ""), ("0xa", "0xb"), ("0xa", "0xb"), ("0xc", None)]):
+        rec = dict.fromkeys(names) | {"_id": str(i), "from_address": frm, "to_address": to, "chain": "c1"}
+        data.append(tuple(rec[n] for n in names))
+    spark.createDataFrame(data, schemas.TRANSACTIONS).write.parquet(str(tmp_path / "transactions.parquet"))
+    got = catalog.approx_unique_degree(spark, str(tmp_path))
+    sent = {r["user_address"]: r["unique_degree_est"] for r in got.where("direction = 'out'").collect()}
+    assert sent == {"0xa": 2, "0xc": 0}
+    # Sketches of a fixed size take 13 KB for each address.
+    assert "approx_count_distinct" not in got._jdf.queryExecution().toString()
