@@ -152,6 +152,8 @@ def update(batch: DataFrame, batch_id: int, root: str, output: str) -> None:
     """Merge one batch of transactions into the state and the feature change log."""
     spark = batch.sparkSession
     paths = {name: os.path.join(root, name) for name in ("moments", "pairs", "times", "days")}
+    # Without earlier batches there is nothing to look up or to merge with.
+    first = not changelog.exists(spark, paths["pairs"])
 
     def folder(name: str) -> str:
         return os.path.join(paths[name], f"{changelog.BATCH}={batch_id}")
@@ -168,9 +170,11 @@ def update(batch: DataFrame, batch_id: int, root: str, output: str) -> None:
     )
     pairs.write.mode("overwrite").parquet(os.path.join(root, "staging", f"pairs-{batch_id}"))
     pairs = spark.read.schema(PAIRS).parquet(os.path.join(root, "staging", f"pairs-{batch_id}"))
-    buckets = [r["bucket"] for r in pairs.select("bucket").distinct().collect()]
-    seen = _read(spark, paths["pairs"], PAIRS, batch_id).where(F.col("bucket").isin(buckets))
-    new_pairs = pairs.join(seen, [*KEYS, "counterparty", "bucket"], "left_anti")
+    new_pairs = pairs
+    if not first:
+        buckets = [r["bucket"] for r in pairs.select("bucket").distinct().collect()]
+        seen = _read(spark, paths["pairs"], PAIRS, batch_id).where(F.col("bucket").isin(buckets))
+        new_pairs = pairs.join(seen, [*KEYS, "counterparty", "bucket"], "left_anti")
     new_pairs.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder("pairs"))
     added = spark.read.schema(PAIRS).parquet(folder("pairs")).groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("unique")
@@ -201,26 +205,32 @@ def update(batch: DataFrame, batch_id: int, root: str, output: str) -> None:
     )
     times.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder("times"))
     times = spark.read.schema(TIMES).parquet(folder("times"))
-    day = F.floor(F.col("ts") / F.lit(86400))
-    touched_days = times.select(*KEYS, day.alias("day")).distinct()
-    t_buckets = [r["bucket"] for r in times.select("bucket").distinct().collect()]
-    all_times = spark.read.schema(
-        T.StructType(TIMES.fields + [T.StructField(changelog.BATCH, T.LongType())])
-    ).parquet(paths["times"]).where(F.col("bucket").isin(t_buckets) & (F.col(changelog.BATCH) <= batch_id))
-    in_days = all_times.withColumn("day", day).join(touched_days, [*KEYS, "day"], "left_semi")
-    distinct_times = in_days.groupBy(*KEYS, "ts").agg(F.sum("reps").alias("reps"))
+    distinct_times = times.select(*KEYS, "ts", "reps")
+    if not first:
+        day = F.floor(F.col("ts") / F.lit(86400))
+        touched_days = times.select(*KEYS, day.alias("day")).distinct()
+        t_buckets = [r["bucket"] for r in times.select("bucket").distinct().collect()]
+        all_times = spark.read.schema(
+            T.StructType(TIMES.fields + [T.StructField(changelog.BATCH, T.LongType())])
+        ).parquet(paths["times"]).where(F.col("bucket").isin(t_buckets) & (F.col(changelog.BATCH) <= batch_id))
+        in_days = all_times.withColumn("day", day).join(touched_days, [*KEYS, "day"], "left_semi")
+        distinct_times = in_days.groupBy(*KEYS, "ts").agg(F.sum("reps").alias("reps"))
     days = day_summaries(distinct_times, ["chain", "address"])
     changelog.write_batch(days.select(*DAYS.fieldNames()), paths["days"], batch_id)
 
     # Features of every touched address, from the merged state.
-    addresses = legs.select("chain", "address").distinct()
-    moments_now = _current(
-        spark, paths["moments"], MOMENTS, KEYS, batch_id + 1, addresses, ["chain", "address"]
-    )
-    days_now = _current(
-        spark, paths["days"], DAYS, [*KEYS, "day"], batch_id + 1,
-        addresses.where(F.col("address").isNotNull()), ["chain", "address"],
-    )
+    if first:
+        moments_now = _read(spark, paths["moments"], MOMENTS, batch_id + 1)
+        days_now = _read(spark, paths["days"], DAYS, batch_id + 1)
+    else:
+        addresses = legs.select("chain", "address").distinct()
+        moments_now = _current(
+            spark, paths["moments"], MOMENTS, KEYS, batch_id + 1, addresses, ["chain", "address"]
+        )
+        days_now = _current(
+            spark, paths["days"], DAYS, [*KEYS, "day"], batch_id + 1,
+            addresses.where(F.col("address").isNotNull()), ["chain", "address"],
+        )
     gaps = gaps_from_days(days_now, ["chain", "address"], fold=True)
     rows = _fold(moments_now).join(gaps, ["chain", "address"], "left")
     changelog.write_batch(finish_features(rows, ["chain"]), output, batch_id)

@@ -139,3 +139,16 @@ def test_three_arbitrary_batches_equal_batch(spark, odd_dir, tmp_path):
     for i in range(3):
         jobs.update_features(tx.where(part == i), i, state, table)
     assert_same_rows(jobs.read_features(spark, table).toPandas(), address_features(tx).toPandas())
+
+
+def test_a_first_batch_looks_nothing_up(spark, sf0001, tmp_path, monkeypatch):
+    from chainsift.streaming import state
+
+    def lookup(*_):
+        raise AssertionError("there is nothing stored yet")
+
+    monkeypatch.setattr(state, "_semi", lookup)
+    tx = read_source(spark, sf0001, "transactions")
+    jobs.update_features(tx, 0, str(tmp_path / "state"), str(tmp_path / "features"))
+    got = jobs.read_features(spark, str(tmp_path / "features"))
+    assert_same_rows(got.toPandas(), address_features(tx).select(*got.columns).toPandas())
