@@ -630,7 +630,7 @@ def local_outlier_factor(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_local_outlier_factor(spark: SparkSession, base: str) -> DataFrame:
-    """LOF with approximate (random-projection bucket) neighbour candidates."""
+    """LOF with approximate neighbours, searched near the nearest pivots."""
     return _lof_labels(_saved_features(spark, base), True).select("chain", "user_address", "lof", "label")
 
 
