@@ -209,3 +209,14 @@ def test_exact_lof_with_more_copies_than_neighbours(spark):
     df, cols = _frame(spark, x, keys=keys)
     got = lof.local_outlier_factor(df, cols, k=5, block_size=32).toPandas().sort_values("user_address")
     assert np.allclose(got.lof.to_numpy(), _brute_lof(x, keys, 5), rtol=1e-9)
+
+
+def test_lof_keeps_no_lists_of_neighbours(spark):
+    x = np.random.default_rng(11).normal(size=(600, 3))
+    df, cols = _frame(spark, x, keys=[f"{i:03d}" for i in range(600)])
+    kept = []
+    for k in (10, 210):
+        before = _bytes_kept(spark)
+        assert lof.local_outlier_factor(df, cols, k=k).count() == 600
+        kept.append(_bytes_kept(spark) - before)
+    assert kept[1] - kept[0] < 600 * 200
