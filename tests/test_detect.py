@@ -220,3 +220,12 @@ def test_lof_keeps_no_lists_of_neighbours(spark):
         assert lof.local_outlier_factor(df, cols, k=k).count() == 600
         kept.append(_bytes_kept(spark) - before)
     assert kept[1] - kept[0] < 600 * 200
+
+
+def test_a_chain_is_searched_in_few_blocks(spark):
+    rows = spark.range(600).selectExpr("0L AS block", "id", "array(cast(id AS double)) AS x")
+    found = lof._search(rows, rows, 3, 50)
+    assert found.rdd.getNumPartitions() == 4
+    assert {r["q"]: r["o"] for r in found.collect()} == {
+        i: [i - 1, i + 1, i - 2] if 1 < i < 599 else [0, 2, 3] if i == 1 else [1, 2, 3] if i == 0 else [598, 597, 596] for i in range(600)
+    }
