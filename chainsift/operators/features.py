@@ -274,6 +274,116 @@ def address_features(tx: DataFrame, by: list[str] | None = None) -> DataFrame:
     return address_features_from_legs(transaction_legs(tx, by), by)
 
 
+def _stretches(times: DataFrame, keys: list[str], version: str) -> DataFrame:
+    """Join neighbouring times that became known in the same ``version``."""
+    ordered = Window.partitionBy(*keys).orderBy("first_ts")
+    joined = F.coalesce(F.lag(version).over(ordered) == F.col(version), F.lit(False))
+    before = F.when(F.col("joined"), F.col("first_ts") - F.lag("last_ts").over(ordered))
+    return (
+        times.withColumn("joined", joined)
+        .withColumn("gap", F.greatest("gap", before))
+        .withColumn("stretch", F.count_if(~F.col("joined")).over(ordered))
+        .groupBy(*keys, "stretch", version)
+        .agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.max("gap").alias("gap"),
+            F.sum("n_times").alias("n_times"),
+        )
+    )
+
+
+def _version_gaps(legs: DataFrame, keys: list[str], version: str) -> DataFrame:
+    """Per key and ``version`` that brought it new block times: distinct times and longest gap as known then.
+
+    Times that became known together and have no others between them are one
+    stretch, which a version holds whole or not at all.  Late rows split
+    stretches.  As in ``time_gaps``, single times are only sorted within a day.
+    """
+    each = [*keys, "direction"]
+    times = legs.where(F.col("ts").isNotNull()).groupBy(*each, "ts").agg(F.min(version).alias(version))
+    times = times.select(
+        *each,
+        version,
+        F.floor(F.col("ts") / F.lit(DAY_SECONDS)).alias("day"),
+        F.col("ts").alias("first_ts"),
+        F.col("ts").alias("last_ts"),
+        F.lit(None).cast("long").alias("gap"),
+        F.lit(1).alias("n_times"),
+    )
+    stretches = _stretches(_stretches(times, [*each, "day"], version), each, version)
+    versions = F.collect_set(version).over(Window.partitionBy(*each))
+    known = stretches.withColumn("versions", versions).select(
+        *each,
+        "first_ts",
+        "last_ts",
+        "gap",
+        "n_times",
+        F.explode(F.filter("versions", lambda v: v >= F.col(version))).alias(version),
+    )
+    ordered = Window.partitionBy(*each, version).orderBy("first_ts")
+    known = known.withColumn("gap", F.greatest("gap", F.col("first_ts") - F.lag("last_ts").over(ordered)))
+    aggs = []
+    for d in DIRECTIONS:
+        aggs += [
+            F.sum(_when_dir(F.col("n_times"), d)).alias(f"n_times_{d}"),
+            F.max(_when_dir(F.col("gap"), d)).alias(f"max_gap_{d}"),
+        ]
+    return known.groupBy(*keys, version).agg(*aggs)
+
+
+def feature_versions(tx: DataFrame, version: str, by: list[str] | None = None) -> DataFrame:
+    """The feature tables of a growing set of transactions, from one pass over it.
+
+    ``version`` is a column of whole numbers: table n covers the rows with at
+    most n.  A feature row is in the tables from ``since`` on and before
+    ``until`` (NULL: in all later ones), so table n is ``since <= n and
+    (until is null or until > n)`` and equals ``address_features`` of its rows.
+    """
+    by = ["chain"] if by is None else by
+    keys = [*by, "address"]
+    legs = transaction_legs(tx, [*by, version])
+    known = legs.where(F.col("address").isNotNull())
+    first_met = (
+        known.where(F.col("counterparty").isNotNull())
+        .groupBy(*keys, "direction", "counterparty")
+        .agg(F.min(version).alias(version))
+    )
+    changes = combine(
+        [
+            value_moments(legs, [*keys, version], fold=True),
+            first_met.groupBy(*keys, version).agg(
+                *[F.count_if(F.col("direction") == d).alias(f"unique_degree_{d}") for d in DIRECTIONS]
+            ),
+            _version_gaps(known, keys, version),
+        ],
+        [*keys, version],
+    )
+    upto = Window.partitionBy(*keys).orderBy(version).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = upto.rowsBetween(Window.unboundedPreceding, -1)
+    spreads, columns = {}, [F.sum("sink_value").over(upto).alias("sink_value")]
+    for d in DIRECTIONS:
+        # Squared deviations from the mean, merged by Chan's formula.
+        n, n_earlier = F.col(f"n_values_{d}"), F.sum(f"n_values_{d}").over(earlier)
+        apart = F.col(f"mean_{d}") - safe_divide(F.sum(f"total_{d}").over(earlier), n_earlier)
+        within = F.col(f"stddev_{d}") * F.col(f"stddev_{d}") * (n - 1)
+        between = apart * apart * safe_divide(n.cast("double") * n_earlier, n + n_earlier)
+        spreads[f"spread_{d}"] = F.coalesce(within, F.lit(0.0)) + F.coalesce(between, F.lit(0.0))
+        n, total = F.sum(f"n_values_{d}").over(upto), F.sum(f"total_{d}").over(upto)
+        columns += [
+            F.sum(f"degree_{d}").over(upto).alias(f"degree_{d}"),
+            F.sum(f"unique_degree_{d}").over(upto).alias(f"unique_degree_{d}"),
+            total.alias(f"total_{d}"),
+            safe_divide(total, n).alias(f"mean_{d}"),
+            F.when(n >= 2, F.sqrt(F.sum(f"spread_{d}").over(upto) / (n - 1))).alias(f"stddev_{d}"),
+            F.last(f"n_times_{d}", ignorenulls=True).over(upto).alias(f"n_times_{d}"),
+            F.last(f"max_gap_{d}", ignorenulls=True).over(upto).alias(f"max_gap_{d}"),
+        ]
+    until = F.lead(version).over(Window.partitionBy(*keys).orderBy(version))
+    rows = changes.withColumns(spreads).select(*keys, F.col(version).alias("since"), until.alias("until"), *columns)
+    return finish_features(rows, [*by, "since", "until"])
+
+
 # ---------------------------------------------------------------------------
 # Single measures per (chain, address, direction), for inspection and tests.
 

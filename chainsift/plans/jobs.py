@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from chainsift import schemas
 from chainsift.operators import extract, quality
-from chainsift.operators.features import address_features
+from chainsift.operators.features import address_features, feature_versions
 from chainsift.plans import detection
 from chainsift.session import materialize
 from chainsift.sources import sinks
@@ -189,14 +189,19 @@ def backfill_risk_lists(tx: DataFrame, folder: str) -> DataFrame:
     A run happens at the first instant (UTC) after a month of
     ``item_timestamp`` and knows only the transactions ingested before.  Each
     writes its lists below ``folder``, one file per chain, even if empty.
-    Repeating the backfill replaces them by the same.
+    Repeating the backfill replaces them by the same.  The features of all runs
+    come from one pass over the transactions.
     """
     spark, frames = tx.sparkSession, []
     month = F.trunc(F.to_date(F.substring("item_timestamp", 1, 10)), "month")
     runs = tx.select(F.add_months(month, 1).alias("run")).distinct().orderBy("run").collect()
-    for (day,) in runs:
-        known = materialize(address_features(tx.where(F.col("item_timestamp") < f"{day}T00:00:00Z")))
-        files = publish_watchlists(detection.forest_labels(known), os.path.join(folder, str(day)))
+    first_run = [F.when(F.col("item_timestamp") < f"{day}T00:00:00Z", i) for i, (day,) in enumerate(runs)]
+    known = tx.withColumn("run", F.coalesce(F.lit(None).cast("int"), *first_run)).where(F.col("run").isNotNull())
+    features = materialize(feature_versions(known, "run"))
+    for i, (day,) in enumerate(runs):
+        current = features.where((F.col("since") <= i) & (F.col("until").isNull() | (F.col("until") > i)))
+        labelled = detection.forest_labels(current.drop("since", "until"))
+        files = publish_watchlists(labelled, os.path.join(folder, str(day)))
         run_at = F.timestamp_seconds(F.unix_date(F.lit(day)) * 86400).alias("run_at")
         frames.append(read_risk_list_files(spark, files).select(run_at, "chain", "address"))
     return stack(spark, frames, "run_at timestamp, chain string, address string")

@@ -43,3 +43,17 @@ def test_backfilled_lists(spark, sf0001, tmp_path):
     for chain, file in last.items():
         with open(file) as lines:
             assert sorted(lines)[:-1] == sorted(f"{a}\n" for run, c, a in rows if c == chain and run.startswith("2023-12"))
+
+
+def test_backfill_reads_each_transaction_once_for_all_runs(spark, tmp_path, monkeypatch):
+    from chainsift.operators import features
+
+    rows = [("fantom", "1", "a", "b", "5", 10, "2023-09-25T00:00:00Z"), ("fantom", "2", "b", None, "7", 20, "2023-10-01T00:00:00Z")]
+    names = ["chain", "_id", "from_address", "to_address", "value", "block_timestamp", "item_timestamp"]
+    tx = spark.createDataFrame(rows, names)
+    reads, legs = [], features.transaction_legs
+    monkeypatch.setattr(features, "transaction_legs", lambda *args: reads.append(1) or legs(*args))
+    # What is read does not depend on the labels.
+    monkeypatch.setattr(jobs.detection, "forest_labels", lambda rows: rows.selectExpr("chain", "user_address", "1 AS label"))
+    jobs.backfill_risk_lists(tx, str(tmp_path))
+    assert len(os.listdir(tmp_path)) == 2 and len(reads) == 1
